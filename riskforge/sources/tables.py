@@ -141,3 +141,23 @@ def read_limited(df: DataFrame, n: int, order_by: list[str] | None = None) -> Da
 
         return df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).limit(n)
     return df.limit(n)
+
+
+def columns_of(name: str) -> list[tuple[str, str]]:
+    """``(column, type)`` pairs of a declared table, in order (no JVM needed)."""
+    out = []
+    for part in SCHEMAS[name].split(","):
+        col, typ = part.strip().rsplit(" ", 1)
+        out.append((col.strip("`"), typ.lower()))
+    return out
+
+
+def column_names(name: str, kind: str | None = None) -> list[str]:
+    """Column names of a declared table; ``kind`` 'string' or 'numeric'
+    restricts them."""
+    cols = columns_of(name)
+    if kind == "string":
+        return [c for c, t in cols if t == "string"]
+    if kind == "numeric":
+        return [c for c, t in cols if t in ("int", "bigint", "double", "float", "smallint", "tinyint")]
+    return [c for c, _ in cols]
