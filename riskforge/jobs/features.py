@@ -9,9 +9,13 @@ tests to check the Spark plan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskforge.plans import installments
-from riskforge.sources.tables import read_table
+from riskforge.ml import matrix
+from riskforge.operators import encoding
+from riskforge.plans import applicant, balances, bureau, installments, previous
+from riskforge.plans import feature_table as wide
+from riskforge.sources.tables import LENDING_TABLES, read_table
 
 
 def installment_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,3 +77,86 @@ SELECT SK_ID_CURR,
        N AS NEW_INSTAL_COUNT
 FROM a
 """
+
+
+# --- lending feature pipelines -----------------------------------------------------------------
+
+def lending_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The seven raw lending tables of a folder, by name."""
+    return {name: read_table(spark, tables_dir, name) for name in LENDING_TABLES}
+
+
+def applicant_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned applicants with 18 derived features, rare levels collapsed,
+    text encoded and numbers min-max scaled."""
+    return applicant.applicant_features(read_table(spark, tables_dir, "application"))
+
+
+def baseline_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Control feature set: median/mode imputation and one-hot coding only."""
+    return applicant.baseline_features(read_table(spark, tables_dir, "application"))
+
+
+def bureau_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per applicant: overall, active-only and closed-only aggregates of
+    external credits with their monthly status history."""
+    return bureau.bureau_features(read_table(spark, tables_dir, "bureau"),
+                                  read_table(spark, tables_dir, "bureau_balance"))
+
+
+def card_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per applicant: card usage ratios and five statistics of every card column."""
+    return balances.card_features(read_table(spark, tables_dir, "credit_card_balance"))
+
+
+def pos_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per applicant: point-of-sale loan progress aggregates and the
+    not-completed-on-time flag."""
+    return balances.pos_features(read_table(spark, tables_dir, "pos_cash_balance"))
+
+
+def previous_application_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per applicant: capped, encoded and pruned aggregates of earlier
+    applications with five derived ratios."""
+    return previous.previous_application_features(read_table(spark, tables_dir, "previous_application"))
+
+
+def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One wide, rescaled row per applicant from all seven tables."""
+    return wide.feature_table(lending_tables(spark, tables_dir))
+
+
+# Earlier-application columns coded by the one_hot job.
+ONE_HOT_COLUMNS = ["NAME_CONTRACT_STATUS", "NAME_PAYMENT_TYPE", "CHANNEL_TYPE", "NAME_CLIENT_TYPE"]
+
+
+def one_hot(spark: SparkSession, tables_dir: str, columns: list[str] | None = None, drop_first: bool = True,
+            nan_column: bool = True) -> DataFrame:
+    """Earlier applications with listed text columns replaced by 0/1
+    indicators (drop-first and a missing indicator by default)."""
+    prev = read_table(spark, tables_dir, "previous_application")
+    cols = columns or ONE_HOT_COLUMNS
+    coded = previous.one_hot_previous(prev.select("SK_ID_PREV", *cols), cols, drop_first, nan_column)
+    return coded
+
+
+def one_hot_auto(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-hot codes every text column of the card and point-of-sale tables
+    and reports the new columns: table, source column, level and name."""
+    rows = []
+    for name in ("credit_card_balance", "pos_cash_balance"):
+        df = read_table(spark, tables_dir, name)
+        text = encoding.string_columns_of(df)
+        vocab = encoding.fit_vocabularies(df, text)
+        for c in text:
+            for new, level in encoding.one_hot_names(c, vocab[c], drop_first=False, nan_column=True):
+                rows.append((name, c, level, new))
+    return spark.createDataFrame(rows, "table_name string, source_column string, level string, new_column string")
+
+
+def model_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature table as a model matrix: sanitised names, missing values
+    -1, key and label aside, and ``part`` telling training rows ('train',
+    labelled) from rows to score ('score')."""
+    m = matrix.model_matrix(wide.feature_table(lending_tables(spark, tables_dir)))
+    return m.frame.withColumn("part", F.when(F.col(m.label).isNotNull(), F.lit("train")).otherwise(F.lit("score")))

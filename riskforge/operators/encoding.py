@@ -66,7 +66,9 @@ def collapse_rare(df: DataFrame, frequent: Mapping[str, set], null_is_level: boo
 
 
 def fit_vocabularies(df: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list]:
-    """Sorted distinct non-missing levels per column (as text), in one pass."""
+    """Sorted distinct non-missing levels per column, in one pass. Text levels
+    sort in byte order; numeric columns sort by value (levels kept as text,
+    as Spark writes them)."""
     if not columns:
         return {}
     counts = level_counts(df, columns, "string", with_null=False)
@@ -75,10 +77,12 @@ def fit_vocabularies(df: DataFrame, columns: Sequence[str], max_levels: int = MA
     if too_big:
         raise ValueError(f"columns {too_big} have more than {max_levels} levels; "
                          "raise max_levels or encode them another way")
+    numeric = {f.name for f in df.schema.fields if f.dataType.typeName() != "string"}
     out: dict[str, list] = {c: [] for c in columns}
     for r in counts.select("column_name", "value").collect():
         out[r["column_name"]].append(r["value"])
-    return {c: sorted(v, key=lambda s: s.encode("utf-8")) for c, v in out.items()}
+    return {c: sorted(v, key=(float if c in numeric else (lambda s: s.encode("utf-8"))))
+            for c, v in out.items()}
 
 
 def label_encode(df: DataFrame, vocab: Mapping[str, list]) -> DataFrame:

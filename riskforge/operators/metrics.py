@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from riskforge.functions.columns import qcol
 from riskforge.operators.ordered import quantile_bucket, rank_and_running_totals
+from riskforge.operators.profiling import unpivot_named
 
 
 def score_counts(df: DataFrame, label: str, scores: Sequence[str] | dict) -> DataFrame:
@@ -25,10 +26,9 @@ def score_counts(df: DataFrame, label: str, scores: Sequence[str] | dict) -> Dat
     ``scores`` is a list of column names or a mapping from a name to a score
     expression."""
     items = list(scores.items()) if isinstance(scores, dict) else [(c, qcol(c)) for c in scores]
-    wide = df.where(qcol(label).isNotNull()).select(
-        qcol(label).cast("int").alias("__y"), *[e.cast("double").alias(n) for n, e in items])
-    names = [n for n, _ in items]
-    long = wide.unpivot(["__y"], names, "score_column", "score").where(F.col("score").isNotNull())
+    long = unpivot_named(df.where(qcol(label).isNotNull()), [(n, e.cast("double")) for n, e in items],
+                         ids=[qcol(label).cast("int").alias("__y")], name_col="score_column",
+                         value_col="score").where(F.col("score").isNotNull())
     return long.groupBy("score_column", "score").agg(
         F.count_if(F.col("__y") == 1).alias("pos"), F.count_if(F.col("__y") != 1).alias("neg"))
 

@@ -46,7 +46,7 @@ def rank_and_running_totals(df: DataFrame, bucket: Column, order_cols: Sequence[
     w = Window.partitionBy(*groups, "__bucket").orderBy(*order_cols)
     w_before = w.rowsBetween(Window.unboundedPreceding, -1)
     out = joined.select(
-        *[F.col(c) for c in df.columns],
+        *[F.col("`" + c.replace("`", "``") + "`") for c in df.columns],
         (F.col("__off_n") + F.row_number().over(w) - F.lit(1)).alias(index_col),
         *[(F.col(f"__off_{c}") + F.coalesce(F.sum(c).over(w_before), F.lit(0))).alias(f"{prefix}{c}")
           for c in sum_cols])

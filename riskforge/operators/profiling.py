@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -30,6 +30,20 @@ def numeric_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in skip]
 
 
+def unpivot_named(df: DataFrame, values: Sequence[tuple[str, Column]], ids: Sequence[Column] = (),
+                  name_col: str = "column_name", value_col: str = "value") -> DataFrame:
+    """Unpivot ``(name, expression)`` pairs into ``(name_col, value_col)`` rows.
+
+    Values are unpivoted under positional aliases and the names put back from
+    a literal map, so any column name (dots and spaces included) is safe."""
+    aliases = [f"__v{i}" for i in range(len(values))]
+    wide = df.select(*ids, *[e.alias(a) for a, (_, e) in zip(aliases, values)])
+    id_names = [c for c in wide.columns if c not in aliases]
+    long = wide.unpivot(id_names, aliases, "__name", value_col)
+    names = F.create_map(*[x for a, (n, _) in zip(aliases, values) for x in (F.lit(a), F.lit(n))])
+    return long.select(*id_names, names[F.col("__name")].alias(name_col), value_col)
+
+
 def long_values(df: DataFrame, columns: Sequence[str], kind: str) -> DataFrame:
     """Unpivot ``columns`` into ``(column_name, value)`` rows.
 
@@ -37,12 +51,11 @@ def long_values(df: DataFrame, columns: Sequence[str], kind: str) -> DataFrame:
     with ``-0.0`` folded into ``0.0`` and ``NaN`` into missing.
     """
     if kind == STRING:
-        exprs = [qcol(c).cast("string").alias(c) for c in columns]
+        exprs = [(c, qcol(c).cast("string")) for c in columns]
     else:
-        exprs = [F.when(~F.isnan(qcol(c).cast("double")), qcol(c).cast("double") + F.lit(0.0)).alias(c)
+        exprs = [(c, F.when(~F.isnan(qcol(c).cast("double")), qcol(c).cast("double") + F.lit(0.0)))
                  for c in columns]
-    wide = df.select(*exprs)
-    return wide.unpivot([], list(columns), "column_name", "value")
+    return unpivot_named(df, exprs)
 
 
 def level_counts(df: DataFrame, columns: Sequence[str], kind: str = STRING,
@@ -113,9 +126,10 @@ def null_profile(df: DataFrame) -> DataFrame:
     """Null count and share per column with at least one null, ranked worst
     first, plus the table shape in every row."""
     stats = df.agg(F.count(F.lit(1)).alias("__rows"),
-                   *[F.count_if(qcol(c).isNull()).alias(c) for c in df.columns])
+                   *[F.count_if(qcol(c).isNull()).alias(f"__n{i}") for i, c in enumerate(df.columns)])
     n_cols = len(df.columns)
-    long = stats.unpivot(["__rows"], df.columns, "column_name", "null_count")
+    long = unpivot_named(stats, [(c, F.col(f"__n{i}")) for i, c in enumerate(df.columns)],
+                         ids=[F.col("__rows")], value_col="null_count")
     w = Window.orderBy(F.desc("null_count"), F.asc("column_name"))
     return (long.where(F.col("null_count") > 0)
             .select("column_name",
@@ -168,9 +182,8 @@ def rare_report(df: DataFrame, target: str, columns: Sequence[str]) -> DataFrame
     target over labelled rows of the level (none for the missing level), and
     the number of non-missing levels of the column."""
     total = row_count(df)
-    wide = df.select(F.col(target).cast("double").alias("__t"),
-                     *[qcol(c).cast("string").alias(c) for c in columns])
-    long = wide.unpivot(["__t"], list(columns), "column_name", "level")
+    long = unpivot_named(df, [(c, qcol(c).cast("string")) for c in columns],
+                         ids=[qcol(target).cast("double").alias("__t")], value_col="level")
     g = long.groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("COUNT"),
                                                  F.avg("__t").alias("__mean"))
     n_levels = (g.where(F.col("level").isNotNull()).groupBy("column_name")

@@ -74,12 +74,13 @@ def aggregate_by_spec(df: DataFrame, key: str | Sequence[str], spec: Mapping[str
 
 def aggregate_all(df: DataFrame, key: str, prefix: str,
                   funcs: Sequence[str] = ("min", "max", "mean", "sum", "var"),
-                  exclude: Iterable[str] = ()) -> DataFrame:
-    """Apply ``funcs`` to every non-key numeric column."""
+                  exclude: Iterable[str] = (), extra: Iterable[Column] = ()) -> DataFrame:
+    """Apply ``funcs`` to every non-key numeric column (plus ``extra``
+    aggregates) in one aggregation."""
     skip = {key, *exclude}
     cols = [f.name for f in df.schema.fields
             if f.name not in skip and f.dataType.typeName() not in ("string", "boolean")]
-    return aggregate_by_spec(df, key, {c: list(funcs) for c in cols}, prefix)
+    return aggregate_by_spec(df, key, {c: list(funcs) for c in cols}, prefix, extra=extra)
 
 
 def segment_aggregates(segment: Column, spec: Mapping[str, Sequence[str]], prefix: str) -> list[Column]:

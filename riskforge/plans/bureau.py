@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskforge.functions.columns import finite_ratio, guarded_ratio, mean_interval, recode_levels
+from riskforge.functions.columns import finite_ratio, guarded_ratio, mean_interval, qcol, recode_levels
 from riskforge.operators.rollup import (aggregate_by_spec, category_shares, finite_or_null,
                                         segment_aggregates, spec_columns)
 
@@ -114,11 +114,11 @@ def bureau_features(bureau: DataFrame, balance: DataFrame) -> DataFrame:
              + segment_aggregates(F.col("CREDIT_ACTIVE") == "Closed", SEGMENT_SPEC, "BB_NEW_CLOSED_"))
     agg = aggregate_by_spec(credits, "SK_ID_CURR", OVERALL_SPEC, "BB_", extra=extra)
     overall = [name for _, _, name in spec_columns(OVERALL_SPEC, "BB_")]
-    shares = [c for c in agg.columns if c.startswith("BB_CREDIT_")]
+    shares = [f"BB_{c}_{lv}_{f}" for c, levels in (("CREDIT_ACTIVE", CREDIT_ACTIVE_LEVELS),
+                                                   ("CREDIT_TYPE", CREDIT_TYPE_LEVELS))
+              for lv in levels for f in ("SUM", "MEAN")]
     active = [name for _, _, name in spec_columns(SEGMENT_SPEC, "BB_NEW_ACTIVE_")]
     closed = [name for _, _, name in spec_columns(SEGMENT_SPEC, "BB_NEW_CLOSED_")]
-    from riskforge.functions.columns import qcol
-
     derived = [
         mean_interval("BB_DAYS_CREDIT_MIN", "BB_DAYS_CREDIT_MAX", "BB_SK_ID_CURR_COUNT")
         .alias("BB_NEW_DAYS_CREDIT_RANGE"),
