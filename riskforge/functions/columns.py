@@ -141,6 +141,17 @@ def not_equal_keep_null(c: str | Column, value) -> Column:
     return ~col(c).eqNullSafe(F.lit(value))
 
 
+def quoted(name: str) -> str:
+    """A column name quoted for a SQL expression string."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_double(value: float) -> str:
+    """A double literal for a SQL expression string (exact, and valid for
+    NaN and the infinities too)."""
+    return f"double('{float(value)!r}')"
+
+
 def qcol(name: str) -> Column:
     """A column by its exact name, quoted so that dots, spaces and other
     characters in generated names are taken literally."""

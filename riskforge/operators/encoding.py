@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskforge.functions.columns import qcol
+from riskforge.functions.columns import qcol, quoted, sql_double
 from riskforge.operators.cleaning import fit_quantiles
 from riskforge.operators.profiling import level_counts, row_count
 
@@ -140,11 +140,13 @@ def fit_minmax(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float,
     """
     if not columns:
         return {}
-    mm = df.agg(*[F.min(qcol(c)).cast("double").alias(f"min::{c}") for c in columns],
-                *[F.max(qcol(c)).cast("double").alias(f"max::{c}") for c in columns]).collect()[0].asDict()
-    mids = [F.count_if((qcol(c) > F.lit(mm[f"min::{c}"])) & (qcol(c) < F.lit(mm[f"max::{c}"]))).alias(c)
+    q = {c: quoted(c) for c in columns}
+    mm = df.selectExpr(*[f"CAST(min({q[c]}) AS DOUBLE) AS {quoted('min::' + c)}" for c in columns],
+                       *[f"CAST(max({q[c]}) AS DOUBLE) AS {quoted('max::' + c)}" for c in columns]
+                       ).collect()[0].asDict()
+    mids = [f"count_if({q[c]} > {sql_double(mm[f'min::{c}'])} AND {q[c]} < {sql_double(mm[f'max::{c}'])}) AS {q[c]}"
             for c in columns if mm[f"min::{c}"] is not None]
-    has_mid = df.agg(*mids).collect()[0].asDict() if mids else {}
+    has_mid = df.selectExpr(*mids).collect()[0].asDict() if mids else {}
     return {c: ((mm[f"min::{c}"], mm[f"max::{c}"]) if has_mid.get(c, 0) else None) for c in columns}
 
 
@@ -154,17 +156,17 @@ def minmax_scale(df: DataFrame, ranges: Mapping[str, tuple[float, float] | None]
     out = []
     for f in df.schema.fields:
         c = f.name
+        q = quoted(c)
         if c not in ranges:
-            out.append(qcol(c))
+            out.append(q)
             continue
-        x = qcol(c).cast("double")
         r = ranges[c]
         if r is None:
-            out.append((x if as_double else qcol(c)).alias(c))
+            out.append(f"CAST({q} AS DOUBLE) AS {q}" if as_double else q)
         else:
             lo, hi = r
-            out.append(((x - F.lit(lo)) / F.lit(hi - lo)).alias(c))
-    return df.select(*out)
+            out.append(f"(CAST({q} AS DOUBLE) - {sql_double(lo)}) / {sql_double(hi - lo)} AS {q}")
+    return df.selectExpr(*out)
 
 
 def fit_standard(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:

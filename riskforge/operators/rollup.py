@@ -14,7 +14,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskforge.functions.columns import nonfinite_to_null, qcol
+from riskforge.functions.columns import qcol, quoted
 
 # Aggregate names accepted in a spec and their output suffix.
 FUNCTIONS = ("min", "max", "mean", "sum", "var", "count", "nunique", "size")
@@ -128,12 +128,14 @@ def star_join(root: DataFrame, parts: Sequence[DataFrame], key: str) -> DataFram
 
 
 def finite_or_null(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
-    """Turn every non-finite floating value into missing, in one projection."""
+    """Turn every non-finite floating value into missing, in one projection
+    (built as SQL text, so a wide table costs one call to the JVM)."""
     targets = set(columns) if columns is not None else None
     exprs = []
     for f in df.schema.fields:
+        q = quoted(f.name)
         if f.dataType.typeName() in ("double", "float") and (targets is None or f.name in targets):
-            exprs.append(nonfinite_to_null(qcol(f.name)).alias(f.name))
+            exprs.append(f"CASE WHEN NOT isnan({q}) AND abs({q}) != double('inf') THEN {q} END AS {q}")
         else:
-            exprs.append(qcol(f.name))
-    return df.select(*exprs)
+            exprs.append(q)
+    return df.selectExpr(*exprs)
