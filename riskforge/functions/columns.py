@@ -152,6 +152,20 @@ def sql_double(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def sql_literal(value) -> str | None:
+    """A SQL literal for a number, a flag or text; ``None`` for other kinds
+    (callers then build the expression as a Column)."""
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, int):
+        return f"CAST({value} AS BIGINT)"
+    if isinstance(value, float):
+        return sql_double(value)
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return None
+
+
 def qcol(name: str) -> Column:
     """A column by its exact name, quoted so that dots, spaces and other
     characters in generated names are taken literally."""

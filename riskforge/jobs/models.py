@@ -28,9 +28,19 @@ from riskforge.sources.tables import LENDING_TABLES, read_table
 log = logging.getLogger(__name__)
 
 
+# Model matrices already built in this application, by tables folder. The
+# feature table behind each is checkpointed to the shared checkpoint folder,
+# so jobs of one session train on one materialised copy instead of rebuilding
+# every rollup; it assumes the tables do not change while the session runs.
+_MATRICES: dict[tuple[str, str], object] = {}
+
+
 def _matrix(spark: SparkSession, tables_dir: str):
-    tables = {name: read_table(spark, tables_dir, name) for name in LENDING_TABLES}
-    return model_matrix(wide.feature_table(tables))
+    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir))
+    if key not in _MATRICES:
+        tables = {name: read_table(spark, tables_dir, name) for name in LENDING_TABLES}
+        _MATRICES[key] = model_matrix(wide.feature_table(tables))
+    return _MATRICES[key]
 
 
 def _out(spark: SparkSession, output_dir: str | None, name: str) -> str:

@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskforge.functions.columns import qcol
+from riskforge.functions.columns import qcol, quoted, sql_literal
 from riskforge.operators.profiling import long_values
 
 # Relative rank accuracy of approximate quantiles: 1 / ACCURACY of the rows.
@@ -129,25 +129,43 @@ def cap_outliers(df: DataFrame, fences: Mapping[str, tuple], as_double: bool = T
     return df.select(*out)
 
 
+def min_max_counts(df: DataFrame, columns: Sequence[str]) -> dict:
+    """One pass: the row count ``__n`` and per column ``min::``, ``max::``
+    and ``cnt::`` (non-missing values), built as SQL text so a wide table
+    costs one call to the JVM."""
+    exprs = ["count(1) AS __n"]
+    for c in columns:
+        q = quoted(c)
+        exprs += [f"min({q}) AS {quoted('min::' + c)}", f"max({q}) AS {quoted('max::' + c)}",
+                  f"count({q}) AS {quoted('cnt::' + c)}"]
+    return df.selectExpr(*exprs).collect()[0].asDict()
+
+
 def binary_candidates(df: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
     """For each column: min, max, non-missing and missing counts, and whether a
     value lies strictly between min and max (i.e. more than two distinct
     non-missing values). Two single-row aggregations, no shuffle of values."""
     if not columns:
         return {}
-    first = df.agg(F.count(F.lit(1)).alias("__n"),
-                   *[F.min(qcol(c)).alias(f"min::{c}") for c in columns],
-                   *[F.max(qcol(c)).alias(f"max::{c}") for c in columns],
-                   *[F.count(qcol(c)).alias(f"cnt::{c}") for c in columns]).collect()[0].asDict()
-    mid_exprs, minc_exprs, maxc_exprs = [], [], []
+    first = min_max_counts(df, columns)
+    text, cols = [], []
     for c in columns:
         lo, hi = first[f"min::{c}"], first[f"max::{c}"]
         if lo is None:
             continue
-        mid_exprs.append(F.count_if((qcol(c) > F.lit(lo)) & (qcol(c) < F.lit(hi))).alias(f"mid::{c}"))
-        minc_exprs.append(F.count_if(qcol(c) == F.lit(lo)).alias(f"nmin::{c}"))
-        maxc_exprs.append(F.count_if(qcol(c) == F.lit(hi)).alias(f"nmax::{c}"))
-    second = df.agg(*mid_exprs, *minc_exprs, *maxc_exprs).collect()[0].asDict() if mid_exprs else {}
+        q, lo_s, hi_s = quoted(c), sql_literal(lo), sql_literal(hi)
+        if lo_s is not None and hi_s is not None:
+            text += [f"count_if({q} > {lo_s} AND {q} < {hi_s}) AS {quoted('mid::' + c)}",
+                     f"count_if({q} = {lo_s}) AS {quoted('nmin::' + c)}",
+                     f"count_if({q} = {hi_s}) AS {quoted('nmax::' + c)}"]
+        else:
+            cols += [F.count_if((qcol(c) > F.lit(lo)) & (qcol(c) < F.lit(hi))).alias(f"mid::{c}"),
+                     F.count_if(qcol(c) == F.lit(lo)).alias(f"nmin::{c}"),
+                     F.count_if(qcol(c) == F.lit(hi)).alias(f"nmax::{c}")]
+    if cols:
+        second = df.agg(*[F.expr(t) for t in text], *cols).collect()[0].asDict()
+    else:
+        second = df.selectExpr(*text).collect()[0].asDict() if text else {}
     n = int(first["__n"])
     out = {}
     for c in columns:
@@ -188,10 +206,7 @@ def constant_columns(df: DataFrame, columns: Sequence[str] | None = None) -> lis
     """Columns with exactly one value, missing counting as a value (so an
     all-missing column is constant and ``{v, null}`` is not)."""
     cols = list(columns) if columns is not None else df.columns
-    row = df.agg(F.count(F.lit(1)).alias("__n"),
-                 *[F.min(qcol(c)).alias(f"min::{c}") for c in cols],
-                 *[F.max(qcol(c)).alias(f"max::{c}") for c in cols],
-                 *[F.count(qcol(c)).alias(f"cnt::{c}") for c in cols]).collect()[0].asDict()
+    row = min_max_counts(df, cols)
     n = int(row["__n"])
     out = []
     for c in cols:
