@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from riskforge.functions.columns import qcol
+from riskforge.functions.columns import qcol, quoted, sql_literal
 
 STRING, NUMERIC = "string", "numeric"
 
@@ -48,14 +48,20 @@ def long_values(df: DataFrame, columns: Sequence[str], kind: str) -> DataFrame:
     """Unpivot ``columns`` into ``(column_name, value)`` rows.
 
     Strings stay strings; numbers become doubles (exact for 32-bit integers),
-    with ``-0.0`` folded into ``0.0`` and ``NaN`` into missing.
+    with ``-0.0`` folded into ``0.0`` and ``NaN`` into missing. The projection
+    and the name map are SQL text, one call each however wide the table.
     """
-    if kind == STRING:
-        exprs = [(c, qcol(c).cast("string")) for c in columns]
-    else:
-        exprs = [(c, F.when(~F.isnan(qcol(c).cast("double")), qcol(c).cast("double") + F.lit(0.0)))
-                 for c in columns]
-    return unpivot_named(df, exprs)
+    aliases = [f"__v{i}" for i in range(len(columns))]
+    exprs = []
+    for a, c in zip(aliases, columns):
+        q = quoted(c)
+        if kind == STRING:
+            exprs.append(f"CAST({q} AS STRING) AS {a}")
+        else:
+            exprs.append(f"CASE WHEN NOT isnan(CAST({q} AS DOUBLE)) THEN CAST({q} AS DOUBLE) + 0.0D END AS {a}")
+    long = df.selectExpr(*exprs).unpivot([], aliases, "__name", "value")
+    names = F.expr("map(" + ", ".join(f"'{a}', {sql_literal(c)}" for a, c in zip(aliases, columns)) + ")")
+    return long.select(names[F.col("__name")].alias("column_name"), "value")
 
 
 def level_counts(df: DataFrame, columns: Sequence[str], kind: str = STRING,
