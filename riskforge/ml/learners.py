@@ -34,10 +34,17 @@ def gbt(rounds: int = 100, learning_rate: float = 0.1, max_depth: int = 5, featu
     """Gradient-boosted trees; ``feature_share`` is the share of features
     tried at each split."""
     strategy = "all" if feature_share in (None, 1.0) else str(float(feature_share))
-    return GBTClassifier(featuresCol=features, labelCol=label, maxIter=int(rounds), stepSize=float(learning_rate),
-                         maxDepth=int(max_depth), featureSubsetStrategy=strategy, seed=int(seed),
-                         subsamplingRate=float(subsample), maxBins=int(max_bins),
-                         minInstancesPerNode=int(min_rows_per_leaf), **_outputs(prefix), **extra)
+    est = GBTClassifier(featuresCol=features, labelCol=label, maxIter=int(rounds), stepSize=float(learning_rate),
+                        maxDepth=int(max_depth), featureSubsetStrategy=strategy, seed=int(seed),
+                        subsamplingRate=float(subsample), maxBins=int(max_bins),
+                        minInstancesPerNode=int(min_rows_per_leaf), **extra)
+    if prefix:
+        # The boosted-trees constructor takes no output-column names; the
+        # estimator's setters do.
+        out = _outputs(prefix)
+        est = (est.setPredictionCol(out["predictionCol"]).setProbabilityCol(out["probabilityCol"])
+               .setRawPredictionCol(out["rawPredictionCol"]))
+    return est
 
 
 def _outputs(prefix: str) -> dict:
