@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from riskforge.llm.bytetext import (SEPARATORS, layout, mix, ngram_hash, prefix_hash, slices, span_hash,
                                     word_spans)
@@ -25,7 +26,8 @@ from riskforge.llm.bytetext import (SEPARATORS, layout, mix, ngram_hash, prefix_
 GRAM = 3
 #: Sampled places of an embedding that must agree.
 PLACES = 2
-_MOST_REPEATS = 96
+_MOST_REPEATS = 512
+_TRIED = 128
 _FILTER_BITS = 20
 
 
@@ -106,7 +108,7 @@ class ItemIndex:
 
     @staticmethod
     def _repeats(rows: np.ndarray, lengths: np.ndarray, limits: np.ndarray, recall: float) -> int:
-        """Walks needed for ``recall``, measured on items with as many random edits as are allowed."""
+        """Walks needed for ``recall`` of the hardest item, tried with as many random edits as are allowed."""
         if not len(rows):
             return 1
         rng, edited = np.random.default_rng(9), np.zeros_like(rows)
@@ -117,9 +119,9 @@ class ItemIndex:
                 words[at:at + (kind < 2)] = [] if kind == 1 else [int(rng.integers(1, 2**63))]
             words = (words + [0] * int(n))[:int(n)]
             edited[i, :n] = np.array(words, dtype=np.uint64)
-        met = embed(rows, lengths, _MOST_REPEATS) == embed(edited, lengths, _MOST_REPEATS)
-        share = np.maximum.accumulate(met, axis=1).mean(axis=0)
-        return int(np.searchsorted(share, recall)) + 1 if share[-1] >= recall else _MOST_REPEATS
+        met = embed(rows, lengths, _TRIED) == embed(edited, lengths, _TRIED)
+        chance = max(float(met.mean(axis=1).min()), 1 / _TRIED)
+        return min(_MOST_REPEATS, int(np.ceil(np.log(1 - recall) / np.log(1 - min(chance, 0.99)))))
 
     def matches(self, column: pa.Array) -> Iterator[tuple[int, int, int, int]]:
         """Row, item, first word and edit distance of the best match of each item in each text."""
@@ -196,6 +198,7 @@ def find_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
     the tasks in blocks of ``block_bytes``, each against all documents.
     """
     kinds = docs.schema[key].dataType.simpleString(), items.schema[item_key].dataType.simpleString()
+    item_type = to_arrow_type(items.schema[item_key].dataType)
     schema = f"key {kinds[0]}, item {kinds[1]}, first_word long, n_words long, n_edits long"
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     context = docs.sparkSession.sparkContext
@@ -210,7 +213,7 @@ def find_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
                 if rows:
                     row, item, at, edits = zip(*rows)
                     yield pa.RecordBatch.from_arrays(
-                        [part.column("key").take(pa.array(row)), pa.array([names[i] for i in item]), pa.array(at),
+                        [part.column("key").take(pa.array(row)), pa.array([names[i] for i in item], item_type), pa.array(at),
                          pa.array(index.lengths[list(item)]), pa.array(edits)],
                         names=["key", "item", "first_word", "n_words", "n_edits"])
 

@@ -69,15 +69,16 @@ def fit_speakers(messages: DataFrame, conversation: str = "conv_id", order: str
     lines = _lines(messages, conversation, order, text, index.alias("role")).filter("role >= 0")
     lines = lines.withColumn("state", F.col("role") * 2 + (F.col("line") > 0).cast("int"))
     before = Window.partitionBy("conversation", "piece").orderBy("message", "line")
-    pairs = lines.withColumn("last", F.lag("state").over(before)).groupBy("last", "state", "code").count().collect()
+    pairs = lines.withColumn("last", F.lag("state").over(before)) \
+        .groupBy(F.col("piece") == 0, "last", "state", "code").count().collect()
     first, moves = np.ones(_STATES), np.ones((_STATES, _STATES))
     seen = np.ones((_STATES, _CODES))
-    for row in pairs:
-        seen[row["state"], row["code"]] += row["count"]
-        if row["last"] is None:
-            first[row["state"]] += row["count"]
-        else:
-            moves[row["last"], row["state"]] += row["count"]
+    for opening, last, state, code, n in pairs:
+        seen[state, code] += n
+        if last is not None:
+            moves[last, state] += n
+        elif opening:
+            first[state] += n
     first[1::2] = 1e-9  # a transcript opens with the start of a turn
     for i in range(_STATES):  # a turn goes on only in its own role
         moves[i, [j for j in range(1, _STATES, 2) if j != i | 1]] = 1e-9
