@@ -160,10 +160,15 @@ def repeated_spans(docs: DataFrame, text: str = "text") -> DataFrame:
             own, offsets = layout(part.column("text").take(pa.array(new, pa.int64())))
             hashes, rows, place, first, last = seed_runs(own, offsets)
             runs = span_hash(prefix_hash(own), first, last + WINDOW) + (place - first).astype(np.uint64)
+            at = _pack(place - offsets[rows], first - offsets[rows], last - offsets[rows])
+            # Runs that are equal within the slice are settled here, and one of them stands for all.
+            _, one, run, count = np.unique(mix(hashes) + runs, return_index=True, return_inverse=True, return_counts=True)
+            settled = np.flatnonzero(count[run] > 1)
+            sent = np.append(settled, one)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), pa.array(runs.view(np.int64)), pa.array(ids[new][rows]),
-                 pa.array(_pack(place - offsets[rows], first - offsets[rows], last - offsets[rows]))],
-                names=["bucket", "run", "text_hash", "at"])
+                [pa.array(hashes.view(np.int64)[sent]), pa.array(runs.view(np.int64)[sent]),
+                 pa.array(ids[new][rows][sent]), pa.array(at[sent]), pa.array(np.arange(len(sent)) < len(settled))],
+                names=["bucket", "run", "text_hash", "at", "whole"])
 
     def settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def shared():
@@ -177,9 +182,11 @@ def repeated_spans(docs: DataFrame, text: str = "text") -> DataFrame:
         yield from _batches(repeated_runs(shared()), ["bucket", "text_hash", "at", "whole"])
 
     order = ["bucket", "run", "text_hash", "at"]
+    path = scratch_path(spark, "seeds")
+    source.mapInArrow(find, "bucket long, run long, text_hash long, at long, whole boolean").write.parquet(path)
+    seeds = spark.read.parquet(path)
     path = scratch_path(spark, "seed-buckets")
-    (source.mapInArrow(find, "bucket long, run long, text_hash long, at long")
-     .repartition("bucket").sortWithinPartitions(*order)
+    (seeds.filter("not whole").select(*order).repartition("bucket").sortWithinPartitions(*order)
      .mapInArrow(settle, "bucket long, text_hash long, at long, whole boolean").write.parquet(path))
     members = spark.read.parquet(path)
 
@@ -244,7 +251,7 @@ def repeated_spans(docs: DataFrame, text: str = "text") -> DataFrame:
         .repartition("bucket").sortWithinPartitions("bucket", "text_hash", "start")
         .mapInArrow(compare, "text_hash long, start long, end long"))
     first = F.shiftright("at", 16) - F.shiftright("at", 8).bitwiseAND(F.lit(255))
-    whole = members.filter("whole").select(
+    whole = members.select("text_hash", "at", "whole").union(seeds.select("text_hash", "at", "whole")).filter("whole").select(
         "text_hash", first.alias("start"), (first + F.col("at").bitwiseAND(F.lit(255)) + WINDOW).alias("end"))
     copied = source.groupBy("text_hash").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).alias("end")) \
         .filter("n > 1").select("text_hash", F.lit(0).cast("long").alias("start"), F.col("end").cast("long").alias("end"))
