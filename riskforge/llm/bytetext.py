@@ -36,7 +36,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str,
-           most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+           most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices of about ``most`` bytes of ``column``.
 
     A single longer text still comes whole, in a slice of its own.
@@ -86,7 +86,7 @@ def prefix_hash(text: np.ndarray) -> np.ndarray:
     """Hashes of all prefixes, from which ``span_hash`` takes those of spans."""
     global _powers, _inverse_powers
     if len(_powers) <= len(text):
-        n = max(len(text) + 1, 2 << 20)
+        n = max(len(text) + 1, 1 << 20)
         steps = np.full(n, _MULTIPLIER, dtype=np.uint64)
         steps[0] = 1
         _powers = np.multiply.accumulate(steps)
