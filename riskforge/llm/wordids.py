@@ -9,10 +9,12 @@ import numpy as np
 #: Control characters that Python splits at but tokenizers don't treat as white space.
 _ODD_SPACE = re.compile("[\x1c-\x1f]")
 _MOST_WORDS = 1_000_000
+#: Marks that end words and never form a token with the letters before them.
+_ENDS = ".,;:!?"
 
 
 class WordEncoder(dict):
-    """Ids of whole texts for tokenizers that drop white space.
+    """Ids of whole texts for tokenizers that drop white space and case.
 
     Such a tokenizer never joins characters across white space, so a text's ids
     are those of its words in a row. The first ``_MOST_WORDS`` words seen are
@@ -30,7 +32,13 @@ class WordEncoder(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = self._encode(word)
+        core = word.rstrip(_ENDS)
+        if core != word and core[-1:].isalpha():  # the tokenizer parts letters from such marks
+            ids = self[core] + self[word[len(core):]]
+        elif word.isascii() and word.isalpha() and not word.islower():
+            ids = self[word.lower()]
+        else:
+            ids = self._encode(word)
         if len(self) < _MOST_WORDS:
             self[word] = ids
         return ids
