@@ -20,6 +20,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -154,7 +155,7 @@ def repeated_spans(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", 1 << 19):
             ids = part.column("text_hash").to_numpy()
             new = [i for i, x in enumerate(ids.tolist()) if not (x in seen or seen.add(x))]
             own, offsets = layout(part.column("text").take(pa.array(new, pa.int64())))
@@ -164,29 +165,37 @@ def repeated_spans(docs: DataFrame, text: str = "text") -> DataFrame:
             # Runs that are equal within the slice are settled here, and one of them stands for all.
             _, one, run, count = np.unique(mix(hashes) + runs, return_index=True, return_inverse=True, return_counts=True)
             settled = np.flatnonzero(count[run] > 1)
-            sent = np.append(settled, one)
+            sent, whole = np.append(settled, one), np.arange(len(settled) + len(one)) < len(settled)
+            names = ids[new][rows][sent]
+            # Settled runs need no bucket any more, so they are dealt evenly.
+            hashes = np.where(whole, mix(names.view(np.uint64) + at[sent].astype(np.uint64)), hashes[sent])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)[sent]), pa.array(runs.view(np.int64)[sent]),
-                 pa.array(ids[new][rows][sent]), pa.array(at[sent]), pa.array(np.arange(len(sent)) < len(settled))],
-                names=["bucket", "run", "text_hash", "at", "whole"])
+                [pa.array(hashes.view(np.int64)), pa.array(runs.view(np.int64)[sent]), pa.array(names),
+                 pa.array(at[sent]), pa.array(whole)], names=["bucket", "run", "text_hash", "at", "whole"])
 
     def settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, passed = ["bucket", "text_hash", "at", "whole"], []
+
         def shared():
             for batch in batches:
-                columns = [c.to_numpy() for c in batch.columns]
-                same = columns[0][1:] == columns[0][:-1]
-                some = np.append(True, same) | np.append(same, True)  # the last row may go on in the next batch
-                some[-1:] = True
-                yield from zip(*(c[some].tolist() for c in columns))
-
-        yield from _batches(repeated_runs(shared()), ["bucket", "text_hash", "at", "whole"])
+                passed.append(batch.filter(batch.column("whole")).select(names))
+                rest = batch.filter(pc.invert(batch.column("whole")))
+                columns = [c.to_numpy() for c in rest.columns[:4]]
+                if len(rest):
+                    same = columns[0][1:] == columns[0][:-1]
+                    some = np.append(True, same) | np.append(same, True)  # the ends may go on in other batches
+                    yield from zip(*(c[some].tolist() for c in columns))
+
+        for found in _batches(repeated_runs(shared()), names):
+            yield found
+            yield from passed
+            passed.clear()
+        yield from passed
 
     order = ["bucket", "run", "text_hash", "at"]
-    path = scratch_path(spark, "seeds")
-    source.mapInArrow(find, "bucket long, run long, text_hash long, at long, whole boolean").write.parquet(path)
-    seeds = spark.read.parquet(path)
     path = scratch_path(spark, "seed-buckets")
-    (seeds.filter("not whole").select(*order).repartition("bucket").sortWithinPartitions(*order)
+    (source.mapInArrow(find, "bucket long, run long, text_hash long, at long, whole boolean")
+     .repartition("bucket").sortWithinPartitions(*order)
      .mapInArrow(settle, "bucket long, text_hash long, at long, whole boolean").write.parquet(path))
     members = spark.read.parquet(path)
 
@@ -230,7 +239,7 @@ def repeated_spans(docs: DataFrame, text: str = "text") -> DataFrame:
                             yield row[1], row[2], row[2] + WINDOW
                         windows = (*row[:3], not (windows and windows[0] == row[0]))
                     else:
-                        if len(held) >= 2 * CROWD and row[0] != ended:
+                        if len(held) >= 1000 and row[0] != ended:
                             yield from found(held)
                             held = []
                         held.append(row)
@@ -251,7 +260,7 @@ def repeated_spans(docs: DataFrame, text: str = "text") -> DataFrame:
         .repartition("bucket").sortWithinPartitions("bucket", "text_hash", "start")
         .mapInArrow(compare, "text_hash long, start long, end long"))
     first = F.shiftright("at", 16) - F.shiftright("at", 8).bitwiseAND(F.lit(255))
-    whole = members.select("text_hash", "at", "whole").union(seeds.select("text_hash", "at", "whole")).filter("whole").select(
+    whole = members.filter("whole").select(
         "text_hash", first.alias("start"), (first + F.col("at").bitwiseAND(F.lit(255)) + WINDOW).alias("end"))
     copied = source.groupBy("text_hash").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).alias("end")) \
         .filter("n > 1").select("text_hash", F.lit(0).cast("long").alias("start"), F.col("end").cast("long").alias("end"))
