@@ -18,7 +18,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -314,8 +313,8 @@ def cut_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def whole_characters(kept: Column) -> Column:
     """Text of remaining bytes, without characters that a cut has split."""
-    @F.pandas_udf("string")
-    def decode(column: pd.Series) -> pd.Series:
-        return column.map(lambda x: bytes(x).decode("utf-8", "ignore"), na_action="ignore")
+    @F.arrow_udf("string")
+    def decode(column: pa.Array) -> pa.Array:
+        return pa.array([None if x is None else x.decode("utf-8", "ignore") for x in column.to_pylist()], pa.string())
 
     return decode(kept)
