@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskforge.functions.columns import qcol
 from riskforge.ml import matrix
 from riskforge.operators import encoding
 from riskforge.plans import applicant, balances, bureau, installments, previous
@@ -142,16 +143,20 @@ def one_hot(spark: SparkSession, tables_dir: str, columns: list[str] | None = No
 
 def one_hot_auto(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-hot codes every text column of the card and point-of-sale tables
-    and reports the new columns: table, source column, level and name."""
+    and reports the new columns: table, source column, level, name and the
+    number of rows that have the level."""
     rows = []
     for name in ("credit_card_balance", "pos_cash_balance"):
         df = read_table(spark, tables_dir, name)
         text = encoding.string_columns_of(df)
         vocab = encoding.fit_vocabularies(df, text)
-        for c in text:
-            for new, level in encoding.one_hot_names(c, vocab[c], drop_first=False, nan_column=True):
-                rows.append((name, c, level, new))
-    return spark.createDataFrame(rows, "table_name string, source_column string, level string, new_column string")
+        coded, new = encoding.one_hot(df, vocab, drop_first=False, nan_column=True)
+        totals = coded.agg(*[F.sum(qcol(c)) for c in new]).first() if new else ()
+        sources = [(c, level) for c in text
+                   for _, level in encoding.one_hot_names(c, vocab[c], drop_first=False, nan_column=True)]
+        rows += [(name, c, level, column, n or 0) for (c, level), column, n in zip(sources, new, totals)]
+    return spark.createDataFrame(rows, "table_name string, source_column string, level string, new_column string, "
+                                       "n_rows bigint")
 
 
 def model_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:

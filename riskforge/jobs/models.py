@@ -28,17 +28,28 @@ from riskforge.sources.tables import LENDING_TABLES, read_table
 log = logging.getLogger(__name__)
 
 
-# Model matrices already built in this application, by tables folder. The
-# feature table behind each is checkpointed to the shared checkpoint folder,
-# so jobs of one session train on one materialised copy instead of rebuilding
-# every rollup; it assumes the tables do not change while the session runs.
-_MATRICES: dict[tuple[str, str], object] = {}
+# Model matrices already built in this application, by the files they were built
+# from. The feature table behind each is checkpointed to the shared checkpoint
+# folder, so jobs of one session train on one materialised copy instead of
+# rebuilding every rollup; a table that is written anew is built anew.
+_MATRICES: dict[tuple, object] = {}
+
+
+def _files(spark: SparkSession, table: DataFrame) -> tuple:
+    """Path, size and time of change of every file of a table."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for name in sorted(table.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
+        status = path.getFileSystem(conf).getFileStatus(path)
+        out.append((name, status.getLen(), status.getModificationTime()))
+    return tuple(out)
 
 
 def _matrix(spark: SparkSession, tables_dir: str):
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir))
+    tables = {name: read_table(spark, tables_dir, name) for name in LENDING_TABLES}
+    key = (spark.sparkContext.applicationId, *(_files(spark, t) for t in tables.values()))
     if key not in _MATRICES:
-        tables = {name: read_table(spark, tables_dir, name) for name in LENDING_TABLES}
         _MATRICES[key] = model_matrix(wide.feature_table(tables))
     return _MATRICES[key]
 
@@ -47,6 +58,11 @@ def _out(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return output_dir or scratch_path(spark, name)
 
 
+def _report_auc(spark: SparkSession, out: str, cv_auc: float) -> None:
+    """Write the cross-validated AUC beside the predictions of a run."""
+    spark.createDataFrame([(cv_auc,)], "cv_auc double").write.mode("overwrite").json(os.path.join(out, "cv"))
+
+
 # --- single learners with a seeded holdout ---------------------------------------------------
 
 
@@ -80,23 +96,38 @@ def train_adaboost(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _holdout_job(spark, tables_dir, "adaboost", "adaboost", rounds=50)
 
 
-def train_early_stopping(spark: SparkSession, tables_dir: str, max_rounds: int = 5000) -> DataFrame:
-    """Boosted trees (rate 0.1) grown on the training part while the seeded
-    holdout keeps improving, up to ``max_rounds``: rounds used and holdout
-    AUC. Spark stops at the first round whose holdout loss improves by less
-    than the tolerance (no patience window)."""
+def train_early_stopping(spark: SparkSession, tables_dir: str, max_rounds: int = 5000,
+                         patience: int = 300) -> DataFrame:
+    """Boosted trees (rate 0.1) up to ``max_rounds``, stopping once ``patience``
+    rounds pass without a lower loss on the seeded holdout: rounds used (those
+    up to the best one) and holdout AUC."""
     prep = evaluation.prepare(_matrix(spark, tables_dir))
-    gbt = GBTClassifier(featuresCol=evaluation.VEC, labelCol=evaluation.Y, maxIter=max_rounds, stepSize=0.1,
-                        seed=1, validationIndicatorCol="holdout", validationTol=0.0)
-    model = gbt.fit(prep.data)
-    hold = prep.data.where(F.col("holdout"))
-    a = evaluation.auc(evaluation.score(model, hold))
+    rounds, a = stop_early(prep.data.where(~F.col("holdout")), prep.data.where(F.col("holdout")), max_rounds, patience)
     c = prep.data.agg(F.count_if(~F.col("holdout")).alias("t"), F.count_if(F.col("holdout")).alias("h")).collect()[0]
-    return spark.createDataFrame([("early_stopping", int(model.getNumTrees), int(c["t"]), int(c["h"]), a)],
+    return spark.createDataFrame([("early_stopping", rounds, int(c["t"]), int(c["h"]), a)],
                                  "model_name string, rounds_used int, n_train bigint, n_holdout bigint, "
                                  "holdout_auc double")
 
 
+def stop_early(train: DataFrame, holdout: DataFrame, max_rounds: int, patience: int) -> tuple[int, float]:
+    """Best number of rounds and its holdout AUC.
+
+    A longer fit starts with the trees of a shorter one, so fits double in length
+    until one reaches ``patience`` rounds beyond its best; the best prefix is then
+    fitted alone."""
+    def grow(rounds: int):
+        return GBTClassifier(featuresCol=evaluation.VEC, labelCol=evaluation.Y, maxIter=rounds, stepSize=0.1,
+                             seed=1).fit(train)
+
+    length = min(max_rounds, patience + max(1, patience // 4))
+    while True:
+        losses = grow(length).evaluateEachIteration(holdout)
+        best = min(range(length), key=losses.__getitem__) + 1
+        if length == max_rounds or best + patience <= length:
+            return best, evaluation.auc(evaluation.score(grow(best), holdout))
+        length = min(max_rounds, 2 * length)
+
+
 def score_unlabelled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Boosted trees fitted on labelled rows score the unlabelled ones:
     ``(SK_ID_CURR, TARGET)`` with TARGET = P(default)."""
@@ -223,7 +254,7 @@ def select_by_importance(spark: SparkSession, tables_dir: str, threshold: float
     out = _out(spark, output_dir, "select-by-importance")
     spark.createDataFrame([(f,) for f in kept], "feature string").coalesce(1) \
         .write.mode("overwrite").option("header", True).csv(os.path.join(out, "kept_features"))
-    log.info("kept %d features; 3-fold AUC %s", len(kept), result.cv_auc)
+    _report_auc(spark, out, result.cv_auc)
     write_predictions(result.predictions, os.path.join(out, "predictions"))
     return result.predictions
 
@@ -240,8 +271,7 @@ def train_and_score(spark: SparkSession, tables_dir: str, output_dir: str | None
     out = _out(spark, output_dir, "train-and-score")
     result.model.write().overwrite().save(os.path.join(out, "model"))
     write_predictions(result.predictions, os.path.join(out, "predictions"))
-    spark.createDataFrame([(result.cv_auc,)], "cv_auc double").write.mode("overwrite").json(os.path.join(out, "cv"))
-    log.info("3-fold cross-validated AUC of the soft vote: %s", result.cv_auc)
+    _report_auc(spark, out, result.cv_auc)
     return result.predictions
 
 
@@ -250,7 +280,7 @@ def stack_models(spark: SparkSession, tables_dir: str, output_dir: str | None =
     preds, cv_auc = ensembles.stack(_matrix(spark, tables_dir))
     out = _out(spark, output_dir, "stack")
     write_predictions(preds, os.path.join(out, "predictions"))
-    log.info("cross-validated AUC of the stack: %s", cv_auc)
+    _report_auc(spark, out, cv_auc)
     return preds
 
 
@@ -264,7 +294,7 @@ def train_compact_model(spark: SparkSession, tables_dir: str, output_dir: str |
     out = _out(spark, output_dir, "compact")
     model.write().overwrite().save(os.path.join(out, "model"))
     write_predictions(preds, os.path.join(out, "predictions"))
-    log.info("3-fold cross-validated AUC of the compact model: %s", cv_auc)
+    _report_auc(spark, out, cv_auc)
     return preds
 
 
@@ -293,7 +323,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = os.path.join(scratch_path(spark, "roundtrip"), "model")
     model.write().overwrite().save(path)
     other = spark.newSession()
-    reloaded = PipelineModel.load(path)
+    reloaded = PipelineModel.read().session(other).load(path)
     rows = compact.training_rows(read_table(other, tables_dir, "application")).where(F.col("TARGET").isNull())
     after = reloaded.transform(rows).select("SK_ID_CURR", F.col("PROB_1").alias("score_after"))
     before = before.withColumnRenamed("TARGET", "score_before")

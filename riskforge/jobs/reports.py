@@ -118,11 +118,12 @@ def top_exposed_applicants(spark: SparkSession, tables_dir: str, k: int = 100) -
                                       F.count(F.lit(1)).alias("n_active"))
     top = per_key.orderBy(F.desc("active_debt"), F.asc(KEY)).limit(k)
     labels = read_table(spark, tables_dir, "application").select(KEY, "TARGET")
-    # ``top`` holds at most k rows, so it is the side to broadcast.
+    # ``top`` holds at most k rows, and so do their labels: both are safe to broadcast.
     from pyspark.sql import Window
 
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("active_debt"), F.asc(KEY))))
-    return labels.join(F.broadcast(ranked), KEY, "right").select(
+    own = F.broadcast(labels.join(F.broadcast(top.select(KEY)), KEY, "left_semi"))
+    return ranked.join(own, KEY, "left").select(
         F.col("rank").cast("int"), KEY, "active_debt", "n_active", "TARGET")
 
 
@@ -161,12 +162,13 @@ FROM application a LEFT JOIN k ON a.SK_ID_CURR = k.SK_ID_CURR GROUP BY 1
 """
 
 
-def approx_previous_loan_counts(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_previous_loan_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct earlier loans per applicant over all payment rows
-    (HyperLogLog++, bounded memory per key) and the exact row count."""
+    and the exact row count. The sketches start small, so that an applicant
+    with few loans costs little in the shuffle."""
     pays = read_table(spark, tables_dir, "installments_payments")
     return pays.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
-        F.approx_count_distinct("SK_ID_PREV", rsd).cast("bigint").alias("n_loans"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("SK_ID_PREV", F.lit(12))).alias("n_loans"),
         F.count(F.lit(1)).alias("n_rows"))
 
 

@@ -8,16 +8,20 @@ to avoid leakage).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskforge.functions.columns import qcol, quoted, sql_literal
-from riskforge.operators.profiling import long_values
+from riskforge.operators.profiling import long_values, row_count
 
 # Relative rank accuracy of approximate quantiles: 1 / ACCURACY of the rows.
 APPROX_ACCURACY = 10_000
+# Rows of a table, and values around a quantile, that one task may gather and sort.
+GATHERED_ROWS = 200_000
+GATHERED_VALUES = 10_000
 
 
 def fill_constant(df: DataFrame, value, columns: Iterable[str] | None = None,
@@ -30,16 +34,19 @@ def fill_constant(df: DataFrame, value, columns: Iterable[str] | None = None,
 
 def fit_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
                   exact: bool = True, accuracy: int = APPROX_ACCURACY) -> dict[str, list[float | None]]:
-    """Quantiles of every column in one aggregation.
+    """Quantiles of every column.
 
-    ``exact`` interpolates linearly between sorted non-missing values (Spark
-    ``percentile``), which keeps each column's distinct values in memory;
-    otherwise ``percentile_approx`` returns an observed value whose rank is
-    within ``n / accuracy`` of the exact rank, in bounded memory.
+    ``exact`` interpolates linearly between sorted non-missing values: up to
+    ``GATHERED_ROWS`` rows in one aggregation, beyond it by
+    ``narrowed_quantiles``; otherwise ``percentile_approx`` returns an observed
+    value whose rank is within ``n / accuracy`` of the exact rank. Either way
+    no task holds a column's values.
     """
     if not columns:
         return {}
     ps = [float(p) for p in probs]
+    if exact and row_count(df) > GATHERED_ROWS:
+        return narrowed_quantiles(df, columns, ps, accuracy)
     if exact:
         exprs = [F.percentile(qcol(c).cast("double"), F.array(*[F.lit(p) for p in ps])).alias(c)
                  for c in columns]
@@ -49,6 +56,64 @@ def fit_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
     return {c: (list(row[c]) if row[c] is not None else [None] * len(ps)) for c in columns}
 
 
+def narrowed_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
+                       accuracy: int = APPROX_ACCURACY) -> dict[str, list[float | None]]:
+    """Exact quantiles of columns too long to gather.
+
+    Each quantile lies between two neighbouring values in sorted order. Approximate
+    quantiles just below and above a value's rank enclose it; values within are
+    counted and enclosed again until few enough are left to sort them.
+    """
+    x = {c: f"CAST({quoted(c)} AS DOUBLE)" for c in columns}
+    sizes = df.selectExpr(*[f"count({quoted(c)}) AS {quoted(c)}" for c in columns]).first().asDict()
+    ranks = {(c, k) for c in columns for p in probs if sizes[c]
+             for k in (math.floor(p * (sizes[c] - 1)), math.ceil(p * (sizes[c] - 1)))}
+    # Per searched rank: lowest and highest candidate value, rows below them, rows among them.
+    spans = {r: (-math.inf, math.inf, 0, sizes[r[0]]) for r in ranks}
+
+    def among(r) -> str:
+        low, high = (f"CAST('{v!r}' AS DOUBLE)" for v in spans[r][:2])
+        return f"{x[r[0]]} BETWEEN {low} AND {high}"
+
+    def ask(wanted: list, expression) -> list:
+        return list(df.selectExpr(*[f"{expression(r)} AS a{i}" for i, r in enumerate(wanted)]).first())
+
+    while wide := [r for r, (low, high, _, n) in spans.items() if low < high and n > GATHERED_VALUES]:
+        def enclosing(r) -> str:
+            share, slack = (r[1] - spans[r][2]) / spans[r][3], 2 / accuracy
+            return (f"percentile_approx(IF({among(r)}, {x[r[0]]}, NULL), "
+                    f"array({max(0.0, share - slack)!r}D, {min(1.0, share + slack)!r}D), {accuracy})")
+
+        for r, (low, high) in zip(wide, ask(wide, enclosing)):
+            spans[r] = (low, high, *spans[r][2:])
+        def sizes_of(r) -> str:
+            low, high = (f"CAST('{v!r}' AS DOUBLE)" for v in spans[r][:2])
+            return (f"struct(count_if({x[r[0]]} < {low}), count_if({among(r)}), "
+                    f"count_if({x[r[0]]} = {low}), count_if({x[r[0]]} = {high}))")
+
+        for r, (below, n, lowest, highest) in zip(wide, ask(wide, sizes_of)):
+            low, high = spans[r][:2]
+            if r[1] < below + lowest:
+                high = low
+            elif r[1] >= below + n - highest:
+                low = high
+            else:  # strictly between the two, so every round leaves fewer values
+                low, high = math.nextafter(low, math.inf), math.nextafter(high, -math.inf)
+                below, n = below + lowest, n - lowest - highest
+            spans[r] = (low, high, below, n)
+    few = [r for r in spans if spans[r][0] < spans[r][1]]
+    values = {r: spans[r][0] for r in spans}
+    if few:
+        values |= dict(zip(few, ask(few, lambda r: (
+            f"element_at(array_sort(collect_list(IF({among(r)}, {x[r[0]]}, NULL))), {r[1] - spans[r][2] + 1})"))))
+    out = {}
+    for c in columns:
+        at = [p * (sizes[c] - 1) for p in probs]
+        out[c] = [values[c, math.floor(a)] + (a - math.floor(a)) * (values[c, math.ceil(a)] - values[c, math.floor(a)])
+                  if sizes[c] else None for a in at]
+    return out
+
+
 def fit_medians(df: DataFrame, columns: Sequence[str], exact: bool = True) -> dict[str, float | None]:
     return {c: v[0] for c, v in fit_quantiles(df, columns, [0.5], exact).items()}
 

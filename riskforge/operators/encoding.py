@@ -1,13 +1,13 @@
 """Encoding and scaling: rare-level collapsing, label and one-hot codes,
 min-max, standard and robust scaling.
 
-Fitting returns bounded state (frequent levels, vocabularies capped at
-``MAX_LEVELS``, or a few numbers per column); applying is one projection of
-built-in expressions.
+Fitting returns small state (frequent levels, vocabularies, or a few numbers
+per column); applying is one projection of built-in expressions.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -18,9 +18,6 @@ from riskforge.operators.cleaning import fit_quantiles
 from riskforge.operators.profiling import level_counts, row_count
 
 RARE = "Rare"
-# Largest vocabulary a label or one-hot code may learn; beyond it fitting fails
-# rather than pulling an unbounded set of levels to the driver.
-MAX_LEVELS = 1_000
 
 
 def fit_frequent_levels(df: DataFrame, columns: Sequence[str], threshold: float,
@@ -65,19 +62,23 @@ def collapse_rare(df: DataFrame, frequent: Mapping[str, set], null_is_level: boo
     return df.select(*out)
 
 
-def fit_vocabularies(df: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list]:
+def fit_vocabularies(df: DataFrame, columns: Sequence[str], min_share: float = 0.0) -> dict[str, list]:
     """Sorted distinct non-missing levels per column, in one pass. Text levels
     sort in byte order; numeric columns sort by value (levels kept as text,
-    as Spark writes them)."""
+    as Spark writes them).
+
+    With ``min_share`` only the first level and those of at least that share of
+    all rows are kept, at most ``1 / min_share + 1`` of them: give it for
+    columns whose levels grow with the table."""
     if not columns:
         return {}
     counts = level_counts(df, columns, "string", with_null=False)
-    per_col = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
-    too_big = [r["column_name"] for r in per_col.where(F.col("n") > max_levels).collect()]
-    if too_big:
-        raise ValueError(f"columns {too_big} have more than {max_levels} levels; "
-                         "raise max_levels or encode them another way")
     numeric = {f.name for f in df.schema.fields if f.dataType.typeName() != "string"}
+    if min_share > 0:
+        by_value = F.when(F.col("column_name").isin(sorted(numeric)), F.col("value").try_cast("double"))
+        first = counts.groupBy("column_name").agg(F.min_by("value", F.struct(by_value, "value")).alias("value"))
+        frequent = counts.where(F.col("count") / F.lit(float(row_count(df))) >= F.lit(float(min_share)))
+        counts = frequent.select("column_name", "value").union(first).distinct()
     out: dict[str, list] = {c: [] for c in columns}
     for r in counts.select("column_name", "value").collect():
         out[r["column_name"]].append(r["value"])
@@ -93,9 +94,8 @@ def label_encode(df: DataFrame, vocab: Mapping[str, list]) -> DataFrame:
         c = f.name
         if c in vocab:
             levels = vocab[c]
-            mapping = F.create_map(*[x for i, v in enumerate(levels) for x in (F.lit(v), F.lit(i))]) \
-                if levels else None
-            expr = mapping[qcol(c).cast("string")] if mapping is not None else F.lit(None)
+            codes = F.from_json(F.lit(json.dumps({v: i for i, v in enumerate(levels)})), "map<string,int>")
+            expr = F.try_element_at(codes, qcol(c).cast("string"))
             out.append(expr.cast("int").alias(c))
         else:
             out.append(qcol(c))

@@ -48,9 +48,13 @@ def roc_auc(df: DataFrame, label: str, scores: Sequence[str] | dict) -> DataFram
     both classes."""
     cum = cumulative_counts(score_counts(df, label, scores))
     pairs = F.col("pos") * (F.col("cum_neg") + F.lit(0.5) * F.col("neg"))
-    return cum.groupBy("score_column").agg(
-        F.first("P").cast("bigint").alias("n_pos"), F.first("N").cast("bigint").alias("n_neg"),
-        F.sum(pairs.cast("double")).alias("__pairs")).select(
+    found = cum.groupBy("score_column").agg(
+        F.first("P").cast("bigint").alias("P"), F.first("N").cast("bigint").alias("N"),
+        F.sum(pairs.cast("double")).alias("__pairs"))
+    # A score without any value has no counts, but still a row.
+    names = df.sparkSession.createDataFrame([(c,) for c in scores], "score_column string")
+    return names.join(found, "score_column", "left").withColumns(
+        {"n_pos": F.coalesce("P", F.lit(0).cast("bigint")), "n_neg": F.coalesce("N", F.lit(0).cast("bigint"))}).select(
         "score_column", "n_pos", "n_neg",
         F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
                F.col("__pairs") / (F.col("n_pos").cast("double") * F.col("n_neg").cast("double")))

@@ -27,6 +27,8 @@ from riskforge.operators.rollup import aggregate_by_spec, finite_or_null
 
 KEYS = ["SK_ID_CURR", "SK_ID_PREV"]
 DAYS_SENTINEL = 365243
+# A two-valued column goes if one of its values has less than this share of the rows.
+SPARSE = 0.01
 
 # Statistics of the amount columns and derived ratios.
 NUM_AGGREGATIONS = {
@@ -85,11 +87,11 @@ def previous_application_features(prev: DataFrame, cap_before_sentinels: bool =
     df = encoding.label_encode(df, encoding.fit_vocabularies(df, binary))
     roles = _roles(df)
     cat_cols = [c for c, r in roles.items() if r in ("cat", "cat_but_car")]
-    vocab = encoding.fit_vocabularies(df, cat_cols)
+    vocab = encoding.fit_vocabularies(df, cat_cols, min_share=SPARSE)  # step 3 would drop the rarer ones
     df, _ = encoding.one_hot(df, vocab, drop_first=True, nan_column=True)
 
     # 3. prune sparse two-valued columns, then constant ones
-    sparse = cleaning.sparse_binary_columns(df, df.columns, 0.01)
+    sparse = cleaning.sparse_binary_columns(df, [c for c in df.columns if c not in KEYS], SPARSE)
     df = df.drop(*sparse.keys()) if sparse else df
     constant = [c for c in cleaning.constant_columns(df) if c not in KEYS]
     df = df.drop(*constant) if constant else df

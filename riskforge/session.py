@@ -40,12 +40,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     The cluster names a shared folder there. Only when the setting is absent
-    (a local session or a test) is a private folder created for this
-    session's context, so later calls in the same session agree.
+    in a local session is a private folder created for this session's context,
+    so later calls in the same session agree; on a cluster that is an error.
     """
     sc = spark.sparkContext
     path = sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         path = _LOCAL_DIRS.get(id(sc))
         if path is None:
             path = tempfile.mkdtemp(prefix="riskforge-ckpt-")

@@ -21,6 +21,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from riskforge.functions.columns import qcol
 from riskforge.operators.rollup import finite_or_null, spec_columns
@@ -137,13 +138,20 @@ def upsert_batch(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id
     partial = batch_state(batch)
     parts = [partial]
     if has_partitions(spark, state_dir, BATCH):
-        earlier = spark.read.parquet(state_dir).where(F.col(BATCH) < F.lit(batch_id))
+        earlier = earlier_batches(spark, state_dir, partial.schema, batch_id)
         touched = earlier.join(partial.select(KEY), KEY, "left_semi")
         parts.append(latest_states(touched))
     merged = merge_states(parts[0].unionByName(parts[1]) if len(parts) == 2 else parts[0])
     merged.write.mode("overwrite").parquet(os.path.join(state_dir, f"{BATCH}={batch_id}"))
 
 
+def earlier_batches(spark: SparkSession, folder: str, schema: StructType, batch_id: int) -> DataFrame:
+    """Rows of the batches before ``batch_id``. The schema is declared because
+    a batch that failed while writing may have left a folder without files."""
+    declared = StructType([*schema.fields, StructField(BATCH, LongType())])
+    return spark.read.schema(declared).parquet(folder).where(F.col(BATCH) < F.lit(batch_id))
+
+
 def _fs_path(spark: SparkSession, path: str):
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riskforge.ml import compact
 from riskforge.session import scratch_path
-from riskforge.streaming.installments import has_partitions, stream_reader
+from riskforge.streaming.installments import earlier_batches, has_partitions, stream_reader
 from riskforge.sources.tables import table_path
 
 KEY = "request_id"
@@ -42,7 +42,7 @@ def score_batch(spark: SparkSession, model: PipelineModel, out_dir: str, batch:
     """Score the new request ids of one batch into partition ``batch_id``."""
     new = first_deliveries(batch)
     if has_partitions(spark, out_dir, BATCH):
-        seen = spark.read.parquet(out_dir).where(F.col(BATCH) < F.lit(batch_id)).select(KEY)
+        seen = earlier_batches(spark, out_dir, new.select(KEY).schema, batch_id).select(KEY)
         new = new.join(seen, KEY, "left_anti")
     scored = compact.score_requests(model, new).select(KEY, "PROB_1")
     result = new.select(KEY, "requested_at", "first_received_at").join(scored, KEY)
