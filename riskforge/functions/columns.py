@@ -33,13 +33,6 @@ def nonfinite_to_null(c: str | Column) -> Column:
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(INF)), x)
 
 
-def nan_to_null(c: str | Column) -> Column:
-    """``NaN`` becomes missing (Spark orders NaN above every number, so a NaN
-    would otherwise win ``max`` and poison ``avg``)."""
-    x = col(c)
-    return F.when(~F.isnan(x), x)
-
-
 # --- arithmetic -------------------------------------------------------------------------------
 
 
@@ -136,11 +129,6 @@ def recode_levels(c: str | Column, levels: Iterable[str], label: str) -> Column:
     return F.when(x.isin(lv), F.lit(label)).otherwise(x)
 
 
-def not_equal_keep_null(c: str | Column, value) -> Column:
-    """``c != value`` where a missing ``c`` counts as different (pandas rule)."""
-    return ~col(c).eqNullSafe(F.lit(value))
-
-
 def quoted(name: str) -> str:
     """A column name quoted for a SQL expression string."""
     return "`" + name.replace("`", "``") + "`"

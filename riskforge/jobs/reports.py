@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskforge.plans import applicant, bureau
@@ -119,8 +119,6 @@ def top_exposed_applicants(spark: SparkSession, tables_dir: str, k: int = 100) -
     top = per_key.orderBy(F.desc("active_debt"), F.asc(KEY)).limit(k)
     labels = read_table(spark, tables_dir, "application").select(KEY, "TARGET")
     # ``top`` holds at most k rows, and so do their labels: both are safe to broadcast.
-    from pyspark.sql import Window
-
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("active_debt"), F.asc(KEY))))
     own = F.broadcast(labels.join(F.broadcast(top.select(KEY)), KEY, "left_semi"))
     return ranked.join(own, KEY, "left").select(
@@ -172,6 +170,27 @@ def approx_previous_loan_counts(spark: SparkSession, tables_dir: str) -> DataFra
         F.count(F.lit(1)).alias("n_rows"))
 
 
+def status_roll_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often external credits move from one monthly status to the next
+    month's: moves and their share of all moves out of a status."""
+    months = read_table(spark, tables_dir, "bureau_balance").select("SK_ID_BUREAU", "MONTHS_BALANCE", "STATUS") \
+        .where(F.col("SK_ID_BUREAU").isNotNull()).distinct()
+    later = months.select("SK_ID_BUREAU", (F.col("MONTHS_BALANCE") - 1).alias("MONTHS_BALANCE"),
+                          F.col("STATUS").alias("to_status"))
+    moves = months.join(later, ["SK_ID_BUREAU", "MONTHS_BALANCE"]) \
+        .groupBy(F.col("STATUS").alias("from_status"), "to_status").agg(F.count(F.lit(1)).alias("n_moves"))
+    out_of = Window.partitionBy("from_status")  # over one row per pair of statuses
+    return moves.withColumn("share", F.col("n_moves") / F.sum("n_moves").over(out_of))
+
+
+STATUS_ROLL_RATES_SQL = """
+WITH m AS (SELECT DISTINCT SK_ID_BUREAU, MONTHS_BALANCE, STATUS FROM bureau_balance WHERE SK_ID_BUREAU IS NOT NULL),
+n AS (SELECT a.STATUS AS from_status, b.STATUS AS to_status, count(*) AS n_moves
+      FROM m a JOIN m b ON a.SK_ID_BUREAU = b.SK_ID_BUREAU AND b.MONTHS_BALANCE = a.MONTHS_BALANCE + 1 GROUP BY 1, 2)
+SELECT from_status, to_status, n_moves, n_moves / sum(n_moves) OVER (PARTITION BY from_status) AS share FROM n
+"""
+
+
 # --- validated load ----------------------------------------------------------------------------
 
 # Own key and (parent table, parent key) per raw table.
@@ -209,7 +228,9 @@ def validate_and_load_tables(spark: SparkSession, tables_dir: str, output_dir: s
         df = read_table(spark, tables_dir, name)
         own, parent = TABLE_KEYS[name]
         parent_df = read_table(spark, tables_dir, parent[0]) if parent else None
-        classified = classify_rows(df, own, parent_df, parent[1] if parent else None)
+        path = scratch_path(spark, f"classified-{name}")
+        classify_rows(df, own, parent_df, parent[1] if parent else None).write.parquet(path)
+        classified = spark.read.parquet(path)
         classified.where(F.col("__reason").isNull()).drop("__reason") \
             .write.mode("overwrite").parquet(os.path.join(out_root, "accepted", name))
         classified.where(F.col("__reason").isNotNull()).withColumnRenamed("__reason", "reason") \
@@ -254,4 +275,5 @@ SQL_CASES = [
     (top_exposed_applicants, TOP_EXPOSED_APPLICANTS_SQL),
     (default_rate_by_worst_status, DEFAULT_RATE_BY_WORST_STATUS_SQL),
     (validate_and_load_tables, VALIDATE_AND_LOAD_TABLES_SQL),
+    (status_roll_rates, STATUS_ROLL_RATES_SQL),
 ]

@@ -50,22 +50,6 @@ class WeightedMean(Transformer, HasInputCols, HasOutputCol, DefaultParamsReadabl
         return df.withColumn(self.getOutputCol(), total / F.lit(float(sum(w))))
 
 
-class MajorityVote(Transformer, HasInputCols, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
-    """Share of members voting class 1 (score above 0.5); a tie is class 0."""
-
-    @keyword_only
-    def __init__(self, inputCols: list[str] | None = None, outputCol: str = "vote_share"):
-        super().__init__()
-        self._set(**self._input_kwargs)
-
-    def _transform(self, df: DataFrame) -> DataFrame:
-        cols = self.getInputCols()
-        votes = F.lit(0)
-        for c in cols:
-            votes = votes + F.when(F.col(c) > 0.5, F.lit(1)).otherwise(F.lit(0))
-        return df.withColumn(self.getOutputCol(), votes.cast("double") / F.lit(float(len(cols))))
-
-
 class FillMissing(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
     """Replaces missing and non-finite values of the input columns by a
     constant (``-1`` by default), cast to double, into ``{column}{suffix}``
