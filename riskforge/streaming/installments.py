@@ -1,178 +1,66 @@
 """Instalment features kept current while payment rows arrive as a stream.
 
-Each micro-batch of payment rows is reduced to a mergeable state per
-applicant (per column: count, sum, sum of squared deviations, min, max; the
-set of instalment versions; the row count). The state of every applicant the
-batch touches is merged with its latest earlier state and written as the
-partition ``batch_id=N`` of the state table, so the table is an upsert log:
-an applicant's current state is its row in the highest batch.
-
-Exactly once: the file source and the checkpoint replay the same files for
-an unfinished batch after a restart, and the replay overwrites its own
-partition while reading only lower ones, so no batch is lost or counted
-twice. Skew: the per-batch reduction is a partial (map-side) aggregation, so
-one applicant with a third of the rows costs one state row, not one task's
-worth of raw rows.
+A running aggregation per applicant lives in the stream's state store, so a
+micro-batch costs its own rows and the applicants that they touch, however long
+the history is. Each batch writes the features of those applicants as the
+partition ``batch_id=N`` of the output folder: an applicant's current features
+are its row in the highest batch.
+
+Exactly once: after a stop the checkpoint replays an unfinished batch with the
+same files, on the state before it, and the replay overwrites its own
+partition. Rows are partly aggregated before the shuffle, so one applicant with
+a third of them is no hot spot.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from riskforge.functions.columns import qcol
-from riskforge.operators.rollup import finite_or_null, spec_columns
+from riskforge.operators.rollup import aggregate_by_spec, finite_or_null, spec_columns
 from riskforge.plans import installments
 from riskforge.session import scratch_path
-from riskforge.sources.tables import read_table, table_path
+from riskforge.sources.tables import table_path
 
 KEY = installments.KEY
 BATCH = "batch_id"
-ROWS = "rows"
-# Columns reduced to count/sum/squared deviations/min/max, and the column
-# whose distinct values are counted.
-MOMENT_COLUMNS = [c for c, funcs in installments.SPEC.items() if "nunique" not in funcs]
-DISTINCT_COLUMNS = [c for c, funcs in installments.SPEC.items() if "nunique" in funcs]
-
-
-def _n(c):
-    return f"n::{c}"
-
-
-def _s(c):
-    return f"s::{c}"
-
-
-def _m2(c):
-    return f"m2::{c}"
-
-
-def _lo(c):
-    return f"lo::{c}"
-
-
-def _hi(c):
-    return f"hi::{c}"
-
-
-def _v(c):
-    return f"v::{c}"
-
-
-def state_columns() -> list[str]:
-    cols = []
-    for c in MOMENT_COLUMNS:
-        cols += [_n(c), _s(c), _m2(c), _lo(c), _hi(c)]
-    return cols + [_v(c) for c in DISTINCT_COLUMNS] + [ROWS]
-
-
-def batch_state(payments: DataFrame) -> DataFrame:
-    """Mergeable state per applicant of one batch of payment rows."""
-    rows = installments.payment_rows(payments).where(F.col(KEY).isNotNull())
-    aggs = []
-    for c in MOMENT_COLUMNS:
-        x = qcol(c)
-        aggs += [F.count(x).alias(_n(c)), F.sum(x).alias(_s(c)),
-                 (F.var_pop(x) * F.count(x)).alias(_m2(c)),
-                 F.min(x).alias(_lo(c)), F.max(x).alias(_hi(c))]
-    aggs += [F.collect_set(qcol(c)).alias(_v(c)) for c in DISTINCT_COLUMNS]
-    aggs.append(F.count(F.lit(1)).alias(ROWS))
-    return rows.groupBy(KEY).agg(*aggs)
-
-
-def merge_states(states: DataFrame) -> DataFrame:
-    """Merge several state rows per applicant into one.
-
-    Squared deviations combine exactly as ``sum(M2_i) + sum(n_i * (mean_i -
-    mean)^2)``; the overall mean comes from a window on the key, which shares
-    the aggregation's partitioning (one shuffle)."""
-    w = Window.partitionBy(KEY)
-    with_mean = states.withColumns({
-        f"mean::{c}": F.sum(qcol(_s(c))).over(w) / F.sum(qcol(_n(c))).over(w) for c in MOMENT_COLUMNS})
-    aggs = []
-    for c in MOMENT_COLUMNS:
-        n, s, m2 = qcol(_n(c)), qcol(_s(c)), qcol(_m2(c))
-        spread = F.when(n > 0, m2 + n * F.pow(s / n - qcol(f"mean::{c}"), 2))
-        aggs += [F.sum(n).alias(_n(c)), F.sum(s).alias(_s(c)), F.sum(spread).alias(_m2(c)),
-                 F.min(qcol(_lo(c))).alias(_lo(c)), F.max(qcol(_hi(c))).alias(_hi(c))]
-    aggs += [F.array_distinct(F.flatten(F.collect_list(qcol(_v(c))))).alias(_v(c)) for c in DISTINCT_COLUMNS]
-    aggs.append(F.sum(qcol(ROWS)).alias(ROWS))
-    return with_mean.groupBy(KEY).agg(*aggs)
-
-
-def latest_states(log: DataFrame) -> DataFrame:
-    """Each applicant's row in the highest batch of the state log."""
-    cols = state_columns()
-    top = log.groupBy(KEY).agg(F.max_by(F.struct(*[qcol(c) for c in cols]), BATCH).alias("st"))
-    return top.select(KEY, *[F.col("st").getField(c).alias(c) for c in cols])
-
-
-def features_from_state(state: DataFrame, like: DataFrame) -> DataFrame:
-    """Instalment features from merged state, with the names and types of
-    the batch job's output ``like`` (only its schema is used)."""
-    exprs = {}
-    for c, func, name in spec_columns(installments.SPEC, installments.PREFIX):
-        if func == "nunique":
-            exprs[name] = F.size(qcol(_v(c)))
-            continue
-        n, s = qcol(_n(c)), qcol(_s(c))
-        exprs[name] = {
-            "min": qcol(_lo(c)),
-            "max": qcol(_hi(c)),
-            "mean": F.when(n > 0, s / n),
-            "sum": F.coalesce(s, F.lit(0)),
-            "var": F.when(n > 1, qcol(_m2(c)) / (n - 1)),
-        }[func]
-    exprs[f"{installments.PREFIX}COUNT"] = qcol(ROWS)
-    raw = state.select(KEY, *[e.alias(k) for k, e in exprs.items()])
-    return finite_or_null(raw).select(
-        *[qcol(f.name).cast(f.dataType).alias(f.name) for f in like.schema.fields])
-
-
-def upsert_batch(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id: int) -> None:
-    """Merge one batch into the state log as partition ``batch_id``
-    (idempotent: a replay overwrites the same partition)."""
-    partial = batch_state(batch)
-    parts = [partial]
-    if has_partitions(spark, state_dir, BATCH):
-        earlier = earlier_batches(spark, state_dir, partial.schema, batch_id)
-        touched = earlier.join(partial.select(KEY), KEY, "left_semi")
-        parts.append(latest_states(touched))
-    merged = merge_states(parts[0].unionByName(parts[1]) if len(parts) == 2 else parts[0])
-    merged.write.mode("overwrite").parquet(os.path.join(state_dir, f"{BATCH}={batch_id}"))
-
-
-def earlier_batches(spark: SparkSession, folder: str, schema: StructType, batch_id: int) -> DataFrame:
-    """Rows of the batches before ``batch_id``. The schema is declared because
-    a batch that failed while writing may have left a folder without files."""
-    declared = StructType([*schema.fields, StructField(BATCH, LongType())])
-    return spark.read.schema(declared).parquet(folder).where(F.col(BATCH) < F.lit(batch_id))
-
-
-def _fs_path(spark: SparkSession, path: str):
-    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs_path(spark, path)
-    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+def running_features(payments: DataFrame) -> DataFrame:
+    """The columns of ``installment_features`` over a stream of payment rows.
+
+    Streams have no distinct count; the few versions of an applicant's
+    instalments are kept as a set instead.
+    """
+    columns = spec_columns(installments.SPEC, installments.PREFIX)
+    algebraic = {c: [f for f in funcs if f != "nunique"] for c, funcs in installments.SPEC.items()}
+    sets = [F.size(F.collect_set(qcol(c))).cast("long").alias(name) for c, func, name in columns if func == "nunique"]
+    count = f"{installments.PREFIX}COUNT"
+    features = aggregate_by_spec(installments.payment_rows(payments), KEY, algebraic, installments.PREFIX,
+                                 extra=[*sets, F.count(F.lit(1)).alias(count)])
+    return finite_or_null(features).select(KEY, *[name for _, _, name in columns], count)
+
 
+def write_batch(folder: str, rows: DataFrame, batch_id: int) -> None:
+    """Write one batch as its own partition; a replay overwrites it."""
+    rows.write.mode("overwrite").parquet(os.path.join(folder, f"{BATCH}={batch_id}"))
 
-def has_partitions(spark: SparkSession, folder: str, column: str) -> bool:
-    """Whether ``folder`` holds at least one ``column=value`` partition."""
-    fs, path = _fs_path(spark, folder)
-    if not fs.exists(path):
-        return False
-    return any(s.getPath().getName().startswith(f"{column}=") for s in fs.listStatus(path))
 
+def current_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Each applicant's features as of the last finished batch."""
+    log = spark.read.parquet(folder)
+    columns = [c for c in log.columns if c not in (KEY, BATCH)]
+    latest = log.groupBy(KEY).agg(F.max_by(F.struct(*columns), BATCH).alias("latest"))
+    return latest.select(KEY, "latest.*")
 
-def current_features(spark: SparkSession, state_dir: str, like: DataFrame) -> DataFrame:
-    """The feature table as of the last finished batch."""
-    return features_from_state(latest_states(spark.read.parquet(state_dir)), like)
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
 
 
 def stream_reader(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -192,9 +80,10 @@ def run_stream(spark: SparkSession, source: str, output_dir: str,
                max_files_per_trigger: int | None = None) -> None:
     """Process every payment file not yet processed under ``source`` and
     stop; progress lives in ``output_dir/checkpoint``."""
-    state_dir = os.path.join(output_dir, "state")
-    query = (stream_reader(spark, source, max_files_per_trigger).writeStream
-             .foreachBatch(lambda df, bid: upsert_batch(spark, state_dir, df, bid))
+    folder = os.path.join(output_dir, "features")
+    query = (running_features(stream_reader(spark, source, max_files_per_trigger)).writeStream
+             .outputMode("update")
+             .foreachBatch(lambda rows, batch_id: write_batch(folder, rows, batch_id))
              .option("checkpointLocation", os.path.join(output_dir, "checkpoint"))
              .trigger(availableNow=True)
              .start())
@@ -206,8 +95,6 @@ def stream_installment_features(spark: SparkSession, tables_dir: str, output_dir
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the payment table (or the files under ``source``) into the
     per-applicant feature table and return the table after the last batch."""
-    src = source or table_path(tables_dir, "installments_payments")
     out = output_dir or scratch_path(spark, "stream-instalments")
-    run_stream(spark, src, out, max_files_per_trigger)
-    like = installments.installment_features(read_table(spark, tables_dir, "installments_payments"))
-    return current_features(spark, os.path.join(out, "state"), like)
+    run_stream(spark, source or table_path(tables_dir, "installments_payments"), out, max_files_per_trigger)
+    return current_features(spark, os.path.join(out, "features"))

@@ -1,52 +1,49 @@
 """Score loan requests continuously, once per request id.
 
-Each micro-batch keeps, per request id, its earliest delivery; ids already
-written by an earlier batch are dropped (a resend or repeated delivery adds
-nothing and leaves the first receipt time as it was); the rest are scored
+The ids seen so far live in the stream's state store. A micro-batch keeps the
+earliest delivery of every id that is new; a resend or repeated delivery adds
+nothing and leaves the first receipt time as it was. New requests are scored
 with the saved compact model and written as partition ``batch_id=N`` of the
-output table. A replayed batch after a restart overwrites its own partition
-and only looks at lower ones, so no request is lost or written twice. Late
-requests are never dropped: there is no watermark.
+output table, which a batch replayed after a stop overwrites, so no request is
+lost or written twice. Late requests are never dropped: there is no watermark.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from riskforge.ml import compact
 from riskforge.session import scratch_path
-from riskforge.streaming.installments import earlier_batches, has_partitions, stream_reader
+from riskforge.streaming.installments import stream_reader, write_batch
 from riskforge.sources.tables import table_path
 
 KEY = "request_id"
-BATCH = "batch_id"
 OUTPUT_COLUMNS = [KEY, "requested_at", "first_received_at", "PROB_1"]
 
 
-def first_deliveries(batch: DataFrame) -> DataFrame:
-    """One row per request id: its earliest delivery in the batch, with
-    ``first_received_at``."""
-    cols = [c for c in batch.columns if c != KEY]
-    first = batch.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
-        F.min_by(F.struct(*cols), "received_at").alias("r"))
-    return first.select(KEY, *[F.col("r").getField(c).alias(c) for c in cols]) \
-        .withColumn("first_received_at", F.col("received_at"))
+def _first_delivery(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    if not state.exists:
+        state.update((True,))
+        yield pd.concat(list(frames)).sort_values("received_at", kind="stable").head(1)
 
 
-def score_batch(spark: SparkSession, model: PipelineModel, out_dir: str, batch: DataFrame,
-                batch_id: int) -> None:
-    """Score the new request ids of one batch into partition ``batch_id``."""
-    new = first_deliveries(batch)
-    if has_partitions(spark, out_dir, BATCH):
-        seen = earlier_batches(spark, out_dir, new.select(KEY).schema, batch_id).select(KEY)
-        new = new.join(seen, KEY, "left_anti")
-    scored = compact.score_requests(model, new).select(KEY, "PROB_1")
-    result = new.select(KEY, "requested_at", "first_received_at").join(scored, KEY)
-    result.select(*OUTPUT_COLUMNS).write.mode("overwrite").parquet(os.path.join(out_dir, f"{BATCH}={batch_id}"))
+def first_deliveries(requests: DataFrame) -> DataFrame:
+    """The stream's earliest delivery of every request id, in the batch that
+    brings the id for the first time. Rows without an id are left out."""
+    return requests.where(F.col(KEY).isNotNull()).groupBy(KEY).applyInPandasWithState(
+        _first_delivery, requests.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+
+
+def score_batch(model: PipelineModel, folder: str, new: DataFrame, batch_id: int) -> None:
+    """Score the new requests of one batch into partition ``batch_id``."""
+    scored = model.transform(new.withColumn("first_received_at", F.col("received_at")))
+    write_batch(folder, scored.select(*OUTPUT_COLUMNS), batch_id)
 
 
 def run_stream(spark: SparkSession, source: str, model_dir: str, output_dir: str,
@@ -55,8 +52,8 @@ def run_stream(spark: SparkSession, source: str, model_dir: str, output_dir: str
     progress lives in ``output_dir/checkpoint``."""
     model = PipelineModel.load(model_dir)
     table = os.path.join(output_dir, "scored")
-    query = (stream_reader(spark, source, max_files_per_trigger).writeStream
-             .foreachBatch(lambda df, bid: score_batch(spark, model, table, df, bid))
+    query = (first_deliveries(stream_reader(spark, source, max_files_per_trigger)).writeStream
+             .foreachBatch(lambda new, batch_id: score_batch(model, table, new, batch_id))
              .option("checkpointLocation", os.path.join(output_dir, "checkpoint"))
              .trigger(availableNow=True)
              .start())

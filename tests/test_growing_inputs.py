@@ -60,7 +60,7 @@ def test_score_without_values_has_a_row(spark):
 
 
 def test_stream_restarts_after_a_first_batch_without_files(spark, sf001, scratch):
-    os.makedirs(os.path.join(scratch, "state", "batch_id=0"))
+    os.makedirs(os.path.join(scratch, "features", "batch_id=0"))
     got = stream.stream_installment_features(spark, sf001, output_dir=scratch)
     want = features.installment_features(spark, sf001)
     assert got.count() == want.count()

@@ -74,7 +74,7 @@ def test_stream_installments_matches_batch_across_restart(spark, tables, request
     last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
     _forget_commit(commits, last)
     stream_installments.run_stream(spark, src, out, max_files_per_trigger=1)
-    got = stream_installments.current_features(spark, os.path.join(out, "state"), expected)
+    got = stream_installments.current_features(spark, os.path.join(out, "features"))
     assert got.dtypes == expected.dtypes
     assert got.count() == expected.count()
     assert _mismatches(got, expected, "SK_ID_CURR", [c for c in expected.columns if c != "SK_ID_CURR"]) == 0
