@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskforge.operators import ensemble
 from riskforge.session import scratch_path
-from riskforge.sources.predictions import write_predictions
+from riskforge.sources.predictions import read_gathered_files, write_gathered_files, write_predictions
 from riskforge.sources.tables import read_table
 
 
@@ -56,6 +56,15 @@ def align_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ensemble.align(preds, ensemble.sources_of(preds))
 
 
+def prediction_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely the scores and rankings of every two prediction files agree.
+    The files are written to a folder of CSV files and read back from it."""
+    folder = scratch_path(spark, "prediction-files")
+    write_gathered_files(read_table(spark, tables_dir, "prediction_files"), folder)
+    preds = read_gathered_files(spark, folder)
+    return ensemble.correlations(preds, ensemble.sources_of(preds))
+
+
 _DEDUP = "(SELECT DISTINCT file_name, SK_ID_CURR, TARGET FROM prediction_files)"
 
 SOFT_VOTE_SQL = f"""
@@ -83,7 +92,21 @@ SELECT SK_ID_CURR, CASE WHEN k = (SELECT n FROM n) THEN wp / (SELECT tw FROM n)
 FROM g WHERE in_first
 """
 
+PREDICTION_CORRELATIONS_SQL = """
+WITH s AS (SELECT file_name AS f, SK_ID_CURR AS k, avg(DISTINCT TARGET) AS v FROM prediction_files GROUP BY ALL),
+files AS (SELECT DISTINCT f FROM s),
+p AS (SELECT x.f AS a, y.f AS b, x.v, y.v AS w FROM s x JOIN s y ON x.k = y.k AND x.f < y.f),
+r AS (SELECT *, rank() OVER (PARTITION BY a, b ORDER BY v) + (count(*) OVER (PARTITION BY a, b, v) - 1) / 2 AS rv,
+             rank() OVER (PARTITION BY a, b ORDER BY w) + (count(*) OVER (PARTITION BY a, b, w) - 1) / 2 AS rw FROM p)
+SELECT x.f AS file_a, y.f AS file_b, count(r.v) AS n_common,
+       CASE WHEN min(v) < max(v) AND min(w) < max(w) THEN corr(v, w) END AS pearson,
+       CASE WHEN min(v) < max(v) AND min(w) < max(w) THEN corr(rv, rw) END AS spearman,
+       avg(abs(v - w)) AS mean_abs_diff
+FROM files x JOIN files y ON x.f < y.f LEFT JOIN r ON r.a = x.f AND r.b = y.f GROUP BY x.f, y.f
+"""
+
 SQL_CASES = [
+    (prediction_correlations, PREDICTION_CORRELATIONS_SQL),
     (soft_vote, SOFT_VOTE_SQL),
     (hard_vote, HARD_VOTE_SQL),
     (blend_predictions, BLEND_PREDICTIONS_SQL),

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskforge.operators import metrics, splits
-from riskforge.sources.tables import read_table
+from riskforge.operators import calibration, metrics, splits
+from riskforge.sources.tables import column_names, read_table
 
 KEY, LABEL = "SK_ID_CURR", "TARGET"
 EXT_SOURCES = ["EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3"]
@@ -59,6 +59,18 @@ def stratified_folds(spark: SparkSession, tables_dir: str, k: int = 3, seed: int
     return splits.stratified_folds(app, KEY, LABEL, k, seed).select(KEY, "fold")
 
 
+def calibrate_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default probability of every applicant with an ``EXT_SOURCE_2``, which
+    never rises as that score improves."""
+    app = read_table(spark, tables_dir, "application").select(KEY, "EXT_SOURCE_2", LABEL)
+    return calibration.falling_probability(app, "EXT_SOURCE_2", LABEL).drop(LABEL)
+
+
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far applicants to be scored differ from labelled ones, per column."""
+    return calibration.population_drift(read_table(spark, tables_dir, "application"), LABEL, exclude=(KEY,))
+
+
 _COUNTS = """
 WITH s AS (
   SELECT '{name}' AS score_column, 1 - {name} AS score, TARGET AS y FROM application
@@ -111,7 +123,51 @@ SELECT SK_ID_CURR, CAST((row_number() OVER (PARTITION BY TARGET ORDER BY {_HASH}
 FROM application WHERE TARGET IS NOT NULL
 """
 
+# The mean over the runs of scores a..b that hold a score: the lowest, over a, of the highest, over b.
+CALIBRATE_SCORE_SQL = """
+WITH s AS (SELECT EXT_SOURCE_2 AS x, count(*) AS w, sum(TARGET) AS y FROM application
+           WHERE TARGET IS NOT NULL AND EXT_SOURCE_2 IS NOT NULL GROUP BY x),
+r AS (SELECT *, row_number() OVER o AS i, sum(w) OVER o AS cw, sum(y) OVER o AS cy FROM s WINDOW o AS (ORDER BY x)),
+m AS (SELECT a.i AS a, b.i AS b, (b.cy - a.cy + a.y) / (b.cw - a.cw + a.w) AS mean FROM r a JOIN r b ON a.i <= b.i),
+t AS (SELECT a, b AS i, max(mean) OVER (PARTITION BY a ORDER BY b DESC) AS top FROM m),
+f AS (SELECT any_value(x) AS x, min(top) AS pd FROM t JOIN r USING (i) GROUP BY i)
+SELECT SK_ID_CURR, EXT_SOURCE_2,
+       CASE WHEN lo.x IS NULL THEN hi.pd WHEN hi.x IS NULL OR hi.x = lo.x THEN lo.pd
+            ELSE lo.pd + (hi.pd - lo.pd) * (EXT_SOURCE_2 - lo.x) / (hi.x - lo.x) END AS PD
+FROM application ASOF LEFT JOIN f lo ON EXT_SOURCE_2 >= lo.x ASOF LEFT JOIN f hi ON EXT_SOURCE_2 <= hi.x
+WHERE EXT_SOURCE_2 IS NOT NULL
+"""
+
+_NUMBERS = [c for c in column_names("application", "numeric") if c not in (KEY, LABEL)]
+_TEXTS = column_names("application", "string")
+
+FEATURE_DRIFT_SQL = f"""
+WITH g AS (SELECT count(TARGET) AS l, count(*) - count(TARGET) AS u FROM application),
+num AS (UNPIVOT (SELECT TARGET IS NOT NULL AS lab, {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _NUMBERS)}
+                 FROM application) ON {", ".join(_NUMBERS)} INTO NAME c VALUE v),
+txt AS (UNPIVOT (SELECT TARGET IS NOT NULL AS lab, {", ".join(_TEXTS)} FROM application)
+        ON {", ".join(_TEXTS)} INTO NAME c VALUE v),
+o AS (SELECT c, v, row_number() OVER (PARTITION BY c ORDER BY v) AS i, count(*) OVER (PARTITION BY c) AS n
+      FROM num WHERE lab),
+cuts AS (SELECT DISTINCT c, cut FROM (SELECT c, k, min(v) AS cut FROM o, range(1, 10) r(k) WHERE 10 * i >= k * n
+                                      GROUP BY c, k)),
+b AS (SELECT c, lab, CAST((SELECT count(*) FROM cuts WHERE cuts.c = num.c AND cut < v) AS VARCHAR) AS bin FROM num
+      UNION ALL SELECT c, lab, v FROM txt),
+names AS (SELECT unnest([{", ".join(f"'{c}'" for c in _NUMBERS + _TEXTS)}]) AS c),
+full_bins AS (SELECT c, count(*) FILTER (WHERE lab) AS l, count(*) FILTER (WHERE NOT lab) AS u FROM b GROUP BY c, bin),
+nulls AS (SELECT names.c, any_value(g.l) - coalesce(sum(f.l), 0) AS l, any_value(g.u) - coalesce(sum(f.u), 0) AS u
+          FROM names CROSS JOIN g LEFT JOIN full_bins f ON f.c = names.c GROUP BY names.c),
+shares AS (SELECT c, CASE WHEN x.l > 0 THEN x.l / g.l ELSE 0.0001 END AS p,
+                  CASE WHEN x.u > 0 THEN x.u / g.u ELSE 0.0001 END AS q
+           FROM (SELECT * FROM full_bins UNION ALL SELECT * FROM nulls WHERE l + u > 0) x, g)
+SELECT c AS column_name, count(*) AS n_bins, any_value(nulls.l / g.l) AS null_share_labelled,
+       any_value(nulls.u / g.u) AS null_share_unlabelled, sum((q - p) * ln(q / p)) AS psi
+FROM shares JOIN nulls USING (c), g GROUP BY c
+"""
+
 SQL_CASES = [
+    (calibrate_score, CALIBRATE_SCORE_SQL),
+    (feature_drift, FEATURE_DRIFT_SQL),
     (roc_auc, ROC_AUC_SQL),
     (roc_curve, ROC_CURVE_SQL),
     (pr_curve, PR_CURVE_SQL),

@@ -14,11 +14,11 @@ import logging
 import os
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskforge.ml import compact, ensembles, evaluation, importance, learners, tuning
+from riskforge.ml import compact, ensembles, evaluation, explain, importance, learners, tuning
 from riskforge.ml.matrix import model_matrix
 from riskforge.plans import feature_table as wide
 from riskforge.session import scratch_path
@@ -315,6 +315,17 @@ def score_requests(spark: SparkSession, tables_dir: str, model_dir: str | None =
     return compact.score_requests(model, reqs)
 
 
+def explain_scores(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """How much each of the compact model's features raised or lowered the
+    log-odds of default of every unlabelled applicant."""
+    model = PipelineModel.load(model_dir or compact_model_path(spark, tables_dir))
+    trees = next(s for s in model.stages if isinstance(s, GBTClassificationModel))
+    rows = compact.training_rows(read_table(spark, tables_dir, "application")).where(F.col("TARGET").isNull())
+    explained = model.transform(rows).withColumn("contributions", explain.contributions(spark, trees, "features"))
+    shown = {c.removesuffix("_CLEAN"): F.col(c) for c in compact.MODEL_COLUMNS}
+    return explain.ranked_reasons(explained, "SK_ID_CURR", shown, "PROB_1")
+
+
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the compact model, reload it in a new session, and compare the
     scores of unlabelled applicants before and after."""

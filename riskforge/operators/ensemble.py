@@ -10,10 +10,13 @@ another row by row.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskforge.operators.ordered import quantile_bucket, rank_and_running_totals
+
 SOURCE, KEY, SCORE = "file_name", "SK_ID_CURR", "TARGET"
 
 
@@ -89,3 +92,42 @@ def align(preds: DataFrame, names: Sequence[str], source: str = SOURCE, key: str
         *[F.max(F.when(F.col("__i") == F.lit(i), F.col(score))).alias(f"{prefix}{i}") for i in index.values()],
         F.max(F.col("__i") == F.lit(1)).alias("__in_first"))
     return wide.where(F.col("__in_first")).drop("__in_first")
+
+
+def _with_mean_rank(df: DataFrame, value: str, group: str, output: str) -> DataFrame:
+    """Add the rank of ``value`` within ``group``; equal values share their mean rank."""
+    counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("__n"))
+    framed, bucket = quantile_bucket(counts, value, [group])
+    below = rank_and_running_totals(framed, bucket, [value], ["__n"], [group])
+    ranks = below.select(group, value, (F.col("cum___n") + (F.col("__n") + 1) / 2).alias(output))
+    return df.join(ranks, [group, value])
+
+
+def correlations(preds: DataFrame, names: Sequence[str], source: str = SOURCE, key: str = KEY,
+                 score: str = SCORE) -> DataFrame:
+    """Agreement of every pair of sources over the keys that both score.
+
+    A key's score is the mean of its distinct scores in a source. Each key's
+    scores are laid side by side first, so keys meet in one shuffle and a pair
+    of sources costs a row per key. Linear and rank correlation are missing if a
+    source scores all common keys alike.
+    """
+    numbered = [(i, a, b) for i, (a, b) in enumerate(combinations(names, 2))]
+    pairs = preds.sparkSession.createDataFrame(numbered, "pair int, file_a string, file_b string")
+    scores = preds.select(source, key, score).distinct().groupBy(source, key).agg(F.avg(score).alias("s"))
+    by_source = scores.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct(source, "s"))).alias("scores"))
+    sides = [F.struct(F.lit(i).alias("pair"), F.col("scores")[F.lit(a)].alias("a"), F.col("scores")[F.lit(b)].alias("b"))
+             for i, a, b in numbered]
+    pair_type = "array<struct<pair: int, a: double, b: double>>"
+    common = by_source.select(F.inline(F.array(*sides).cast(pair_type) if sides else F.lit(None).cast(pair_type))).dropna()
+    ranked = _with_mean_rank(_with_mean_rank(common, "a", "pair", "rank_a"), "b", "pair", "rank_b")
+    varied = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+
+    def correlation(x: str, y: str) -> Column:
+        return F.when(varied, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+
+    found = ranked.groupBy("pair").agg(
+        F.count(F.lit(1)).alias("n"), correlation("a", "b").alias("pearson"),
+        correlation("rank_a", "rank_b").alias("spearman"), F.avg(F.abs(F.col("a") - F.col("b"))).alias("mean_abs_diff"))
+    return pairs.join(found, "pair", "left").select(
+        "file_a", "file_b", F.coalesce("n", F.lit(0).cast("bigint")).alias("n_common"), "pearson", "spearman", "mean_abs_diff")
