@@ -1,18 +1,16 @@
 """Earlier applications at the lender, rolled up per applicant.
 
-Fitted steps, each profiling the table once (one aggregation or one
-unpivot, whatever the number of columns):
-
-1. column roles; day sentinels (365243) in numeric columns become missing,
-   then numeric columns are clamped to fences from their 1%/99% quantiles;
-2. two-valued text columns are label-coded; categorical and high-cardinality
-   columns (text, and numbers with under 10 values) are one-hot coded with
-   drop-first and a missing indicator;
-3. two-valued columns with a value under 1% of rows are dropped, then
-   constant columns;
+Each fitted step profiles the table once, whatever the number of columns:
+
+1. day sentinels (365243) in numeric columns become missing, then these columns
+   are clamped to fences from their 1%/99% quantiles; numbers with under 10
+   values are categories instead;
+2. two-valued text columns are label-coded; all categories are one-hot coded
+   with drop-first and a missing indicator;
+3. indicators with a value under 1% of rows are dropped;
 4. five ratios of the amounts are derived;
 5. one aggregation per applicant: fixed statistics of the amounts and the
-   mean of every categorical column (``PREV_*``).
+   mean of every indicator (``PREV_*``).
 """
 
 from __future__ import annotations
@@ -21,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from riskforge.functions.columns import qcol, ratio, sentinel_to_null
+from riskforge.functions.columns import qcol, quoted, ratio, sentinel_to_null
 from riskforge.operators import cleaning, encoding, profiling
 from riskforge.operators.rollup import aggregate_by_spec, finite_or_null
 
@@ -29,6 +27,8 @@ KEYS = ["SK_ID_CURR", "SK_ID_PREV"]
 DAYS_SENTINEL = 365243
 # A two-valued column goes if one of its values has less than this share of the rows.
 SPARSE = 0.01
+# A numeric column with fewer distinct values is treated as a category.
+FEW_VALUES = 10
 
 # Statistics of the amount columns and derived ratios.
 NUM_AGGREGATIONS = {
@@ -51,9 +51,27 @@ NUM_AGGREGATIONS = {
 }
 
 
-def _roles(df: DataFrame, exclude=KEYS) -> dict[str, str]:
-    roles = profiling.column_roles(df, 10, 20, exclude=exclude, merge_numeric_categorical=True).collect()
-    return {r["column_name"]: r["role"] for r in roles}
+def _few_valued(df: DataFrame, columns: list[str]) -> set[str]:
+    """The numeric ``columns`` with so few distinct values that they count as categories."""
+    counts = profiling.distinct_counts(df.select(*[qcol(c) for c in columns]))
+    return {c for c, n in counts.items() if n < FEW_VALUES}
+
+
+def two_valued_levels(df: DataFrame, columns: list[str]) -> dict[str, list[str]]:
+    """Levels of the text ``columns`` that have two values, a missing one included."""
+    if not columns:
+        return {}
+    level = F.col("value")
+    found = profiling.level_counts(df, columns).groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("values"), F.min(level).alias("first"), F.max(level).alias("last"))
+    return {r["column_name"]: sorted({r["first"], r["last"]}, key=lambda s: s.encode("utf-8"))
+            for r in found.where("values = 2").collect()}
+
+
+def uninformative(df: DataFrame, indicators: list[str], threshold: float) -> list[str]:
+    """The 0/1 ``indicators`` of which one value has less than ``threshold`` of the rows."""
+    n, *ones = df.selectExpr("count(1)", *[f"coalesce(sum({quoted(c)}), 0)" for c in indicators]).first()
+    return [c for c, k in zip(indicators, ones) if n == 0 or min(k, n - k) / n < threshold]
 
 
 def previous_application_features(prev: DataFrame, cap_before_sentinels: bool = False,
@@ -63,38 +81,31 @@ def previous_application_features(prev: DataFrame, cap_before_sentinels: bool =
     ``cap_before_sentinels`` restores the older order (clamp first, then null
     sentinels), in which a frequent sentinel distorts the fences."""
     # 1. sentinels and outliers on numeric columns
-    roles = _roles(prev)
-    num_cols = [c for c, r in roles.items() if r == "num"]
-    counts = profiling.columns_containing(prev.select(*num_cols), None, DAYS_SENTINEL).collect() if num_cols else []
-    sentinel_cols = [r["column_name"] for r in counts]
+    numbers = profiling.numeric_columns(prev, KEYS)
+    few = _few_valued(prev, numbers)
+    measures = [c for c in numbers if c not in few]
 
     def null_sentinels(df):
-        return df.withColumns({c: sentinel_to_null(c, DAYS_SENTINEL) for c in sentinel_cols}) if sentinel_cols else df
+        return df.withColumns({c: sentinel_to_null(c, DAYS_SENTINEL) for c in measures})
 
     if cap_before_sentinels:
-        fences = cleaning.fit_outlier_fences(prev, num_cols, 0.01, 0.99)
+        fences = cleaning.fit_outlier_fences(prev, measures, 0.01, 0.99)
         df = null_sentinels(cleaning.cap_outliers(prev, fences, as_double=False))
     else:
         df = null_sentinels(prev)
-        fences = cleaning.fit_outlier_fences(df, num_cols, 0.01, 0.99)
+        fences = cleaning.fit_outlier_fences(df, measures, 0.01, 0.99)
         df = cleaning.cap_outliers(df, fences, as_double=False)
 
     # 2. label codes for two-valued text (missing counting as a value), then one-hot
-    text = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType) and f.name not in KEYS]
-    info = cleaning.binary_candidates(df, text)
-    binary = [c for c, i in info.items() if i["distinct_non_null"] + (1 if i["nulls"] > 0 else 0) == 2
-              and i["distinct_non_null"] > 0]
-    df = encoding.label_encode(df, encoding.fit_vocabularies(df, binary))
-    roles = _roles(df)
-    cat_cols = [c for c, r in roles.items() if r in ("cat", "cat_but_car")]
-    vocab = encoding.fit_vocabularies(df, cat_cols, min_share=SPARSE)  # step 3 would drop the rarer ones
-    df, _ = encoding.one_hot(df, vocab, drop_first=True, nan_column=True)
-
-    # 3. prune sparse two-valued columns, then constant ones
-    sparse = cleaning.sparse_binary_columns(df, [c for c in df.columns if c not in KEYS], SPARSE)
-    df = df.drop(*sparse.keys()) if sparse else df
-    constant = [c for c in cleaning.constant_columns(df) if c not in KEYS]
-    df = df.drop(*constant) if constant else df
+    text = profiling.string_columns(prev, KEYS)
+    df = encoding.label_encode(df, two_valued_levels(prev, text))
+    few |= _few_valued(df, measures)  # clamping may leave a measure with few values
+    categories = [c for c in df.columns if c in few or c in text]
+    vocab = encoding.fit_vocabularies(df, categories, min_share=SPARSE)  # step 3 would drop the rarer ones
+    df, indicators = encoding.one_hot(df, vocab, drop_first=True, nan_column=True)
+
+    # 3. prune sparse and constant indicators; the measures left have many values
+    df = df.drop(*uninformative(df, indicators, SPARSE))
 
     # 4. derived amount ratios (IEEE division; infinities are nulled at the end)
     derived = {
@@ -108,11 +119,9 @@ def previous_application_features(prev: DataFrame, cap_before_sentinels: bool =
                          if all(c in df.columns for c in _inputs(k))})
 
     # 5. aggregate: fixed statistics plus the mean of every categorical column
-    roles = _roles(df)
+    few = {*indicators, *_few_valued(df, [c for c in derived if c in df.columns])}
     spec = {c: f for c, f in NUM_AGGREGATIONS.items() if c in df.columns}
-    for c, r in roles.items():
-        if r == "cat":
-            spec[c] = ["mean"]
+    spec |= {c: ["mean"] for c in df.columns if c in few}
     out = aggregate_by_spec(df, "SK_ID_CURR", spec, "PREV_")
     return finite_or_null(out) if null_nonfinite else out
 
