@@ -1,8 +1,9 @@
 """Which licence applies to each file of a source tree.
 
-Every line and the whole text of a file are compared with licence notices by
-the cosine of their TF-IDF vectors. A file without a notice of its own has the
-licence of the nearest directory above it that holds a licence file.
+Passages of a file, each as long as a licence notice, are compared with it by
+the cosine of their TF-IDF vectors, so line breaks, comment marks and the text
+around a notice don't matter. A file without a notice of its own has the licence
+of the nearest directory above it that holds a licence file.
 """
 
 from __future__ import annotations
@@ -14,11 +15,48 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskforge.llm.bytetext import SEPARATORS, layout, prefix_hash, slices, span_hash, word_spans
+from riskforge.llm.bytetext import SEPARATORS, layout, prefix_hash, row_of, slices, span_hash, word_spans
 from riskforge.session import scratch_path
 
-#: Notices by SPDX identifier: how works commonly name their licence, and its opening words.
+_AS_IS = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE
+ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT,
+STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF
+ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this
+list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+_ENDORSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission."""
+_FSF = """Copyright (C) 2007 Free Software Foundation, Inc. Everyone is permitted to copy and distribute verbatim copies of
+this license document, but changing it is not allowed."""
+_CC = "You accept and agree to be bound by the terms and conditions of this Creative Commons {} International Public License"
+
+#: Licence texts by SPDX identifier: short ones whole, long ones by the passage that names them.
+TEXTS = [
+    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to
+use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom
+the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice
+shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF
+ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE
+AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY,
+WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR
+OTHER DEALINGS IN THE SOFTWARE."""),
+    ("BSD-3-Clause", f"{_BSD} {_ENDORSE} {_AS_IS}"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, "
+                   "REPRODUCTION, AND DISTRIBUTION 1. Definitions."),
+    ("GPL-3.0", f"GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007 {_FSF}"),
+    ("CC-BY-4.0", _CC.format("Attribution 4.0")),
+    ("CC-BY-NC-4.0", _CC.format("Attribution-NonCommercial 4.0")),
+    ("CC-BY-SA-4.0", _CC.format("Attribution-ShareAlike 4.0")),
+]
+#: Notices by SPDX identifier: licence texts, how works commonly name their licence, and its opening words.
 NOTICES = [
+    *TEXTS,
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT license."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -42,10 +80,25 @@ NOTICES = [
 LICENCE_FILES = ["license", "licence", "copying", "copyright", "notice"]
 
 
-def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+#: Words that begin comment lines in some languages.
+_MARKS = np.array([], dtype=np.uint64)
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words but comment marks, and for each row the index of its first word (one more at the end)."""
     text, offsets = layout(texts, lower=True)
     starts, ends, first = word_spans(text, offsets, SEPARATORS)
-    return span_hash(prefix_hash(text), starts, ends), first, np.searchsorted(np.flatnonzero(text == 10), starts)
+    words = span_hash(prefix_hash(text), starts, ends)
+    kept = ~np.isin(words, _MARKS)
+    return words[kept], _sums(kept)[first]
+
+
+def _sums(values: np.ndarray) -> np.ndarray:
+    """Sums of the values before each place (one more at the end)."""
+    return np.concatenate([[0], np.cumsum(values)])
+
+
+_MARKS = _words(pa.array(["rem dnl c"]))[0]
 
 
 class Notices:
@@ -57,9 +110,10 @@ class Notices:
 
     def __init__(self, notices: list[tuple[str, str]]):
         self.names = [name for name, _ in notices]
-        words, first, _ = _words(pa.array([x for _, x in notices]))
+        words, first = _words(pa.array([x for _, x in notices]))
         self.vocabulary, place = np.unique(words, return_inverse=True)
         self.counts = np.zeros((len(notices), len(self.vocabulary)))
+        self.lengths = np.diff(first)
         np.add.at(self.counts, (np.repeat(np.arange(len(notices)), np.diff(first)), place), 1)
 
     def known(self, words: np.ndarray) -> np.ndarray:
@@ -73,26 +127,45 @@ class Notices:
         vectors = self.counts * self.idf
         self.vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
-    def best(self, words: np.ndarray, passage: np.ndarray, threshold: float) -> list[tuple[int, int, float]]:
-        """Passage, notice and similarity of each passage that is similar enough; ``passage`` ascends."""
-        known = self.known(words)
-        _, begin, number = np.unique(passage, return_index=True, return_inverse=True)
-        size = np.diff(np.append(begin, len(words)))
-        own = np.bincount(number, known >= 0)
-        # Words outside the vocabulary weigh most, so too many of them rule a passage out.
-        some = (own > 0) & (own ** 2 * (1 - threshold ** 2) >= threshold ** 2 * (size - own))
-        picked = np.flatnonzero(some[number] & (known >= 0))
-        pairs, tf = np.unique(np.stack([number[picked], known[picked]]), axis=1, return_counts=True)
-        if not pairs.shape[1]:
-            return []
-        rows, place = np.unique(pairs[0], return_inverse=True)
-        weights = tf * self.idf[pairs[1]]
-        dots = np.stack([np.bincount(place, weights * v[pairs[1]], len(rows)) for v in self.vectors], axis=1)
-        norm = np.sqrt(np.bincount(place, weights ** 2, len(rows)) + (size - own)[rows] * self.other ** 2)
-        cosine = dots / np.maximum(norm, 1e-12)[:, None]
-        top = cosine.argmax(axis=1)
-        value = cosine[np.arange(len(rows)), top]
-        return [(int(passage[begin[r]]), int(t), float(v)) for r, t, v in zip(rows, top, value) if v >= threshold]
+    def best(self, words: np.ndarray, first: np.ndarray, threshold: float) -> dict[int, tuple[int, float]]:
+        """Of each row with a passage that is similar enough to a notice, the most similar notice and the similarity."""
+        known, row, every = self.known(words), row_of(first), np.arange(len(words))
+        weight = np.append(self.idf, self.other)[known] ** 2
+        weights = _sums(weight)
+        best: dict[int, tuple[float, int, int]] = {}
+        for notice, length in enumerate(self.lengths):
+            ends = np.minimum(every + length, first[row + 1])
+            dots = _sums(np.append(self.vectors[notice] * self.idf, 0)[known])
+            dots, norms = dots[ends] - dots[:-1], weights[ends] - weights[:-1]
+            # Words that occur twice in a passage only add to its norm, so no similar passage is lost here.
+            starts = np.flatnonzero((dots > 0) & (dots ** 2 >= threshold ** 2 * norms * (1 - 1e-9))
+                                    & ((ends - every == length) | (every == first[row])))
+            if not len(starts):
+                continue
+            norms = norms[starts] + self._repeats(known, weight, first, row, starts, ends[starts], length)[starts]
+            for r, value in zip(row[starts].tolist(), np.round(dots[starts] / np.sqrt(norms), 6).tolist()):
+                if value >= threshold:
+                    best[r] = max(best.get(r, (0.0, 0, 0)), (value, int(length), -notice))
+        return {r: (-notice, value) for r, (value, _, notice) in best.items()}
+
+    @staticmethod
+    def _repeats(known: np.ndarray, weight: np.ndarray, first: np.ndarray, row: np.ndarray, starts: np.ndarray,
+                 ends: np.ndarray, length: int) -> np.ndarray:
+        """What pairs of equal words add to the squared norm of the passage from each word on."""
+        n = len(known) + 1
+        inside = np.cumsum(np.bincount(starts, minlength=n) - np.bincount(ends, minlength=n))[:-1] > 0
+        places = np.flatnonzero(inside & (known >= 0))
+        places = places[np.argsort(known[places], kind="stable")]
+        added = np.zeros(n)
+        for step in range(1, len(places)):
+            a, b = places[:-step], places[step:]
+            near = (known[a] == known[b]) & (b - a < length) & (row[a] == row[b])
+            if not near.any():
+                break
+            a, b = a[near], b[near]
+            added += np.bincount(np.maximum(b - length + 1, first[row[b]]), 2 * weight[a], n)
+            added -= np.bincount(a + 1, 2 * weight[a], n)
+        return np.cumsum(added)
 
 
 def scan_licences(files: DataFrame, key: str = "doc_id", path: str = "path", text: str = "text",
@@ -101,8 +174,8 @@ def scan_licences(files: DataFrame, key: str = "doc_id", path: str = "path", tex
 
     ``basis`` is ``own`` if the file has a notice itself and ``inherited`` if a
     directory above gives it; without either, all three are null. Of several
-    notices the most similar counts; of several licence files in a directory, the
-    one whose path sorts first. Null texts have no notice, and files without a
+    notices the most similar counts, then the longest; of several licence files in
+    a directory, the one whose path sorts first. Null texts have no notice, and files without a
     path inherit nothing.
     """
     spark = files.sparkSession
@@ -113,7 +186,7 @@ def scan_licences(files: DataFrame, key: str = "doc_id", path: str = "path", tex
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         having = np.zeros(len(own.vocabulary), dtype=np.int64)
         for part in slices(batches, "text"):
-            words, first, _ = _words(part.column("text"))
+            words, first = _words(part.column("text"))
             known = own.known(words)
             row = np.repeat(np.arange(len(first) - 1), np.diff(first))[known >= 0]
             having += np.bincount(np.unique(row * len(having) + known[known >= 0]) % len(having), minlength=len(having))
@@ -127,20 +200,11 @@ def scan_licences(files: DataFrame, key: str = "doc_id", path: str = "path", tex
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            words, first, line = _words(part.column("text"))
-            row = np.repeat(np.arange(len(first) - 1), np.diff(first))
-            best: dict[int, tuple[float, int]] = {}
-            if len(words):
-                # Line numbers run on over the rows; a row's first line may share its number with the last of the row before.
-                row_of_line = line + row
-                of = dict(zip(row_of_line.tolist(), row.tolist()))
-                found = [(of[p], t, v) for p, t, v in own.best(words, row_of_line, threshold)]
-                for r, t, v in [*found, *own.best(words, row, threshold)]:
-                    best[r] = max(best.get(r, (0.0, 0)), (v, -t))
-            names = [own.names[-best[r][1]] if r in best else None for r in range(part.num_rows)]
+            best = own.best(*_words(part.column("text")), threshold)
+            names = [own.names[best[r][0]] if r in best else None for r in range(part.num_rows)]
             yield pa.RecordBatch.from_arrays(
                 [part.column("key"), part.column("path"), pa.array(names, pa.string()),
-                 pa.array([best[r][0] if r in best else None for r in range(part.num_rows)], pa.float64())],
+                 pa.array([best[r][1] if r in best else None for r in range(part.num_rows)], pa.float64())],
                 names=["key", "path", "licence", "similarity"])
 
     out = scratch_path(spark, "notices")

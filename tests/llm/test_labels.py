@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
@@ -96,6 +97,26 @@ def test_licences_are_found_and_inherited(spark):
         5: ("CC-BY-SA-4.0", "own"), 6: (None, None), 7: (None, None), 8: ("MIT", "inherited")}
 
 
+def wrapped(text, mark="", width=60):
+    return "\n".join(mark + line for line in textwrap.wrap(text, width))
+
+
+def test_licences_in_wrapped_texts(spark):
+    """Made-up files: whole licence texts with a title and a holder, and the same as comments above code."""
+    texts = dict(reversed(licences.TEXTS))
+    code = "\n\nimport os\n\n" + "def walk(tree):\n    return os.listdir(tree)\n" * 40
+    files, want = [], {}
+    for i, (name, text) in enumerate(texts.items()):
+        for k, mark in enumerate(["", "# ", " * ", "REM "]):
+            files.append((4 * i + k, f"{i}/{'x.py' if mark else 'LICENSE'}",
+                          f"{mark}Copyright (c) 2020 Jane Doe\n{mark}\n" + wrapped(text, mark) + code * bool(mark)))
+            want[4 * i + k] = (name, "own")
+        files.append((1000 + i, f"{i}/src/y.py", code))
+        want[1000 + i] = (name, "inherited")
+    rows = licences.scan_licences(spark.createDataFrame(files, "doc_id int, path string, text string")).collect()
+    assert {r["doc_id"]: (r["licence"], r["basis"]) for r in rows} == want
+
+
 @pytest.mark.parametrize("piece", [256, 2])
 def test_roles_are_recovered(spark, monkeypatch, piece):
     """Made-up chats: half of the messages name their speaker."""
