@@ -104,8 +104,9 @@ _MARKS = _words(pa.array(["rem dnl c"]))[0]
 class Notices:
     """TF-IDF vectors of the notices over their own words.
 
-    Any other word weighs as much as one that no document has, which can only
-    lower a similarity.
+    Document frequencies are those among the notices, and any other word weighs
+    as much as one that no notice has. So a file's result depends on its text
+    alone, not on how many files there are or which licences they have.
     """
 
     def __init__(self, notices: list[tuple[str, str]]):
@@ -115,18 +116,16 @@ class Notices:
         self.counts = np.zeros((len(notices), len(self.vocabulary)))
         self.lengths = np.diff(first)
         np.add.at(self.counts, (np.repeat(np.arange(len(notices)), np.diff(first)), place), 1)
+        self.idf = 1 + np.log((1 + len(notices)) / (1 + (self.counts > 0).sum(axis=0)))
+        self.other = 1 + np.log(1 + len(notices))
+        vectors = self.counts * self.idf
+        self.vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
     def known(self, words: np.ndarray) -> np.ndarray:
         """Number of each word in the vocabulary, -1 for others."""
         place = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
         return np.where(self.vocabulary[place] == words, place, -1)
 
-    def weigh(self, documents: int, having: np.ndarray) -> None:
-        self.idf = np.log((1 + documents) / (1 + having))
-        self.other = np.log(1 + documents) if documents else 1.0
-        vectors = self.counts * self.idf
-        self.vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-
     def best(self, words: np.ndarray, first: np.ndarray, threshold: float) -> dict[int, tuple[int, float]]:
         """Of each row with a passage that is similar enough to a notice, the most similar notice and the similarity."""
         known, row, every = self.known(words), row_of(first), np.arange(len(words))
@@ -183,21 +182,6 @@ def scan_licences(files: DataFrame, key: str = "doc_id", path: str = "path", tex
     source = files.select(F.col(key).alias("key"), F.col(path).alias("path"), F.col(text).alias("text"))
     kind = files.schema[key].dataType.simpleString()
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        having = np.zeros(len(own.vocabulary), dtype=np.int64)
-        for part in slices(batches, "text"):
-            words, first = _words(part.column("text"))
-            known = own.known(words)
-            row = np.repeat(np.arange(len(first) - 1), np.diff(first))[known >= 0]
-            having += np.bincount(np.unique(row * len(having) + known[known >= 0]) % len(having), minlength=len(having))
-        yield pa.RecordBatch.from_pydict({"word": np.arange(len(having)), "n": having})
-
-    rows = source.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n")).collect()
-    having = np.zeros(len(own.vocabulary))
-    for word, n in rows:
-        having[word] = n
-    own.weigh(files.count(), having)
-
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             best = own.best(*_words(part.column("text")), threshold)

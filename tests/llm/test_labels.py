@@ -117,6 +117,15 @@ def test_licences_in_wrapped_texts(spark):
     assert {r["doc_id"]: (r["licence"], r["basis"]) for r in rows} == want
 
 
+def test_licence_of_a_file_does_not_depend_on_other_files(spark):
+    """A made-up notice, alone and among many files most of which have the same licence."""
+    file = (0, "x.py", "Copyright 2020 Jane Doe. Licensed under the MIT License.")
+    others = [(i, f"{i}.py", file[2] if i % 3 else f"file number {i}") for i in range(1, 300)]
+    alone, among = (licences.scan_licences(spark.createDataFrame(files, "doc_id int, path string, text string"))
+                    .filter("doc_id = 0").first() for files in ([file], [file, *others]))
+    assert alone == among and alone["licence"] == "MIT"
+
+
 @pytest.mark.parametrize("piece", [256, 2])
 def test_roles_are_recovered(spark, monkeypatch, piece):
     """Made-up chats: half of the messages name their speaker."""
