@@ -33,6 +33,13 @@ _ENDORSE = """3. Neither the name of the copyright holder nor the names of its c
 products derived from this software without specific prior written permission."""
 _FSF = """Copyright (C) 2007 Free Software Foundation, Inc. Everyone is permitted to copy and distribute verbatim copies of
 this license document, but changing it is not allowed."""
+_HEADER = """This program is free software; you can redistribute it and/or modify it under the terms of the {} as published by
+the Free Software Foundation; either version {} of the License, or (at your option) any later version."""
+_ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"""
+_ISC_AS_IS = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR
+CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 _CC = "You accept and agree to be bound by the terms and conditions of this Creative Commons {} International Public License"
 
 #: Licence texts by SPDX identifier: short ones whole, long ones by the passage that names them.
@@ -46,17 +53,65 @@ ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MER
 AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY,
 WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR
 OTHER DEALINGS IN THE SOFTWARE."""),
+    ("BSD-2-Clause", f"{_BSD} {_AS_IS}"),
     ("BSD-3-Clause", f"{_BSD} {_ENDORSE} {_AS_IS}"),
+    ("BSD-4-Clause", f"""{_BSD} 3. All advertising materials mentioning features or use of this software must display the
+following acknowledgement: This product includes software developed by the organization. {_ENDORSE} {_AS_IS}"""),
+    ("ISC", f"""{_ISC}, provided that the above copyright notice and this permission notice appear in all copies. {_ISC_AS_IS}"""),
+    ("0BSD", f"{_ISC}. {_ISC_AS_IS}"),
     ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, "
                    "REPRODUCTION, AND DISTRIBUTION 1. Definitions."),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions 1.1. Contributor means each individual or legal entity that "
+                "creates, contributes to the creation of, or owns Covered Software."),
+    ("MPL-1.1", "MOZILLA PUBLIC LICENSE Version 1.1 1. Definitions. 1.0.1. Commercial Use means distribution or otherwise making "
+                "the Covered Code available to a third party."),
+    ("EPL-2.0", "Eclipse Public License - v 2.0 THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC "
+                "LICENSE"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+                  "publish, use, compile, sell, or distribute this software"),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
+    ("GPL-1.0", f"GNU GENERAL PUBLIC LICENSE Version 1, February 1989 {_FSF}"),
+    ("GPL-2.0", f"GNU GENERAL PUBLIC LICENSE Version 2, June 1991 {_FSF}"),
     ("GPL-3.0", f"GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007 {_FSF}"),
-    ("CC-BY-4.0", _CC.format("Attribution 4.0")),
-    ("CC-BY-NC-4.0", _CC.format("Attribution-NonCommercial 4.0")),
-    ("CC-BY-SA-4.0", _CC.format("Attribution-ShareAlike 4.0")),
+    ("LGPL-2.0", f"GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991 {_FSF}"),
+    ("LGPL-2.1", f"GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999 {_FSF}"),
+    ("LGPL-3.0", f"GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007 {_FSF}"),
+    ("AGPL-3.0", f"GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007 {_FSF}"),
 ]
+_GNU = [("GPL", "GNU General Public License", ["1", "2", "3"]), ("LGPL", "GNU Library General Public License", ["2"]),
+        ("LGPL", "GNU Lesser General Public License", ["2", "2.1", "3"]), ("AGPL", "GNU Affero General Public License", ["3"])]
+_CC_TERMS = {"BY": "Attribution", "BY-NC": "Attribution-NonCommercial", "BY-SA": "Attribution-ShareAlike",
+             "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+             "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+#: Names of licences, which stand in a notice with their version.
+NAMES = [
+    ("MIT", "MIT License"), ("ISC", "ISC License"), ("0BSD", "0BSD"), ("Unlicense", "Unlicense"),
+    *[(f"BSD-{n}-Clause", name.format(n)) for n in (2, 3, 4) for name in ("BSD {}-Clause", "{}-Clause BSD")],
+    ("BSD-2-Clause", "Simplified BSD License"), ("BSD-3-Clause", "New BSD License"), ("CC0-1.0", "CC0 1.0"),
+    *[(f"{short}-{v}", name.format(v)) for short, long, v in [
+        ("Apache", "Apache License", "2.0"), ("MPL", "Mozilla Public License", "2.0"), ("MPL", "Mozilla Public License", "1.1"),
+        ("EPL", "Eclipse Public License", "2.0"), ("EPL", "Eclipse Public License", "1.0")]
+      for name in (f"{long} version {{}}", f"{long} v. {{}}", f"{long} v{{}}", f"{long} {{}}", f"{short} {{}}", f"{short} v{{}}")],
+    *[(f"{short}-{v if '.' in v else v + '.0'}", name.format(v)) for short, long, versions in _GNU for v in versions
+      for name in (f"{long} version {{}}", f"{long} v{{}}", f"{long} {{}}", f"version {{}} of the {long}", f"{short} version {{}}",
+                   f"{short} v{{}}", f"{short}v{{}}", f"{short} {{}}")],
+    *[(f"CC-{short}-{v}", f"{name} {v}") for short, long in _CC_TERMS.items() for v in ("1.0", "2.0", "2.5", "3.0", "4.0")
+      for name in (f"CC {short}", f"Creative Commons {long}")],
+]
+#: Words that tell apart licences whose notices otherwise agree: a notice with them is found only where they stand too.
+TELLING = [*dict.fromkeys(name for _, name in NAMES), *dict.fromkeys(long[:long.index(" General") + 8] for _, long, _ in _GNU),
+           "version 1", "version 1.1", "version 2", "version 2.1", "version 3", "endorse", "following acknowledgement",
+           "appear in all copies", *[f"Identifier: {x}" for x in dict.fromkeys(x for x, _ in NAMES)],
+           *[f"Commons {x} 4.0" for x in _CC_TERMS.values()]]
 #: Notices by SPDX identifier: licence texts, how works commonly name their licence, and its opening words.
 NOTICES = [
     *TEXTS,
+    *[(licence, f"under the {name}") for licence, name in NAMES],
+    *[(licence, f"SPDX-License-Identifier: {licence}") for licence in dict.fromkeys(licence for licence, _ in NAMES)],
+    *[(f"{short}-{v if '.' in v else v + '.0'}", _HEADER.format(long, v)) for short, long, versions in _GNU for v in versions],
+    *[(f"CC-{short}-4.0", _CC.format(f"{long} 4.0")) for short, long in _CC_TERMS.items()],
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+                "distributed with this file, You can obtain one at"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT license."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -98,6 +153,14 @@ def _sums(values: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(values)])
 
 
+def _places(words: np.ndarray, phrase: np.ndarray) -> np.ndarray:
+    """Where the phrase begins."""
+    at = np.flatnonzero(words[:len(words) - len(phrase) + 1] == phrase[0])
+    for i, word in enumerate(phrase[1:], 1):
+        at = at[words[at + i] == word]
+    return at
+
+
 _MARKS = _words(pa.array(["rem dnl c"]))[0]
 
 
@@ -118,6 +181,9 @@ class Notices:
         np.add.at(self.counts, (np.repeat(np.arange(len(notices)), np.diff(first)), place), 1)
         self.idf = 1 + np.log((1 + len(notices)) / (1 + (self.counts > 0).sum(axis=0)))
         self.other = 1 + np.log(1 + len(notices))
+        every, bounds = _words(pa.array(TELLING))
+        phrases = [x for x in np.split(self.known(every), bounds[1:-1]) if (x >= 0).all()]
+        self.telling = [(x, np.flatnonzero(np.isin(np.arange(len(notices)), row_of(first)[_places(place, x)]))) for x in phrases]
         vectors = self.counts * self.idf
         self.vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
@@ -127,25 +193,45 @@ class Notices:
         return np.where(self.vocabulary[place] == words, place, -1)
 
     def best(self, words: np.ndarray, first: np.ndarray, threshold: float) -> dict[int, tuple[int, float]]:
-        """Of each row with a passage that is similar enough to a notice, the most similar notice and the similarity."""
+        """Of each row with a passage that is similar enough to a notice, the longest such notice and the similarity."""
         known, row, every = self.known(words), row_of(first), np.arange(len(words))
         weight = np.append(self.idf, self.other)[known] ** 2
         weights = _sums(weight)
-        best: dict[int, tuple[float, int, int]] = {}
-        for notice, length in enumerate(self.lengths):
-            ends = np.minimum(every + length, first[row + 1])
+        needs: dict[int, list[tuple[np.ndarray, int]]] = {}
+        present = np.bincount(known + 1, minlength=len(self.vocabulary) + 1)[1:] > 0
+        for phrase, notices in self.telling:
+            places = _places(known, phrase) if present[phrase].all() else every[:0]
+            for notice in notices.tolist():
+                needs.setdefault(notice, []).append((places, len(phrase)))
+        best: dict[int, tuple[int, float, int]] = {}
+        for notice, length in enumerate(self.lengths.tolist()):
+            starts = every
+            if notice in needs:
+                places, size = min(needs[notice], key=lambda x: len(x[0]))
+                starts = np.unique(places[:, None] - np.arange(length - size + 1))
+                starts = starts[starts >= 0]
+            if not len(starts):
+                continue
+            ends = np.minimum(starts + length, first[row[starts] + 1])
+            fits = (ends - starts == length) | (starts == first[row[starts]])
+            for places, size in needs.get(notice, []):
+                after = np.append(places, len(words))[np.searchsorted(places, starts)]
+                fits &= after + size <= ends
+            starts, ends = starts[fits], ends[fits]
+            if not len(starts):
+                continue
             dots = _sums(np.append(self.vectors[notice] * self.idf, 0)[known])
-            dots, norms = dots[ends] - dots[:-1], weights[ends] - weights[:-1]
+            dots, norms = dots[ends] - dots[starts], weights[ends] - weights[starts]
             # Words that occur twice in a passage only add to its norm, so no similar passage is lost here.
-            starts = np.flatnonzero((dots > 0) & (dots ** 2 >= threshold ** 2 * norms * (1 - 1e-9))
-                                    & ((ends - every == length) | (every == first[row])))
+            near = (dots > 0) & (dots ** 2 >= threshold ** 2 * norms * (1 - 1e-9))
+            starts, ends, dots, norms = starts[near], ends[near], dots[near], norms[near]
             if not len(starts):
                 continue
-            norms = norms[starts] + self._repeats(known, weight, first, row, starts, ends[starts], length)[starts]
-            for r, value in zip(row[starts].tolist(), np.round(dots[starts] / np.sqrt(norms), 6).tolist()):
+            norms = norms + self._repeats(known, weight, first, row, starts, ends, length)[starts]
+            for r, value in zip(row[starts].tolist(), np.round(dots / np.sqrt(norms), 6).tolist()):
                 if value >= threshold:
-                    best[r] = max(best.get(r, (0.0, 0, 0)), (value, int(length), -notice))
-        return {r: (-notice, value) for r, (value, _, notice) in best.items()}
+                    best[r] = max(best.get(r, (0, 0.0, 0)), (length, value, -notice))
+        return {r: (-notice, value) for r, (_, value, notice) in best.items()}
 
     @staticmethod
     def _repeats(known: np.ndarray, weight: np.ndarray, first: np.ndarray, row: np.ndarray, starts: np.ndarray,
@@ -162,8 +248,8 @@ class Notices:
             if not near.any():
                 break
             a, b = a[near], b[near]
-            added += np.bincount(np.maximum(b - length + 1, first[row[b]]), 2 * weight[a], n)
-            added -= np.bincount(a + 1, 2 * weight[a], n)
+            np.add.at(added, np.maximum(b - length + 1, first[row[b]]), 2 * weight[a])
+            np.add.at(added, a + 1, -2 * weight[a])
         return np.cumsum(added)
 
 
@@ -173,7 +259,7 @@ def scan_licences(files: DataFrame, key: str = "doc_id", path: str = "path", tex
 
     ``basis`` is ``own`` if the file has a notice itself and ``inherited`` if a
     directory above gives it; without either, all three are null. Of several
-    notices the most similar counts, then the longest; of several licence files in
+    notices the longest counts, then the most similar; of several licence files in
     a directory, the one whose path sorts first. Null texts have no notice, and files without a
     path inherit nothing.
     """

@@ -6,6 +6,7 @@ import textwrap
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from conftest import prose
 from pyspark.sql import functions as F
@@ -117,6 +118,21 @@ def test_licences_in_wrapped_texts(spark):
     assert {r["doc_id"]: (r["licence"], r["basis"]) for r in rows} == want
 
 
+def test_versions_tell_licences_apart():
+    """Made-up notices, most of which differ in a word or a number."""
+    notices = {
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "This work is licensed under the GNU General Public License, version 7.": None,
+        "Distributed under the GNU Lesser General Public License v2.1": "LGPL-2.1",
+        "Available under the GNU Affero General Public License, version 3": "AGPL-3.0",
+        "under the terms of the Mozilla Public License, v. 2.0": "MPL-2.0", "SPDX-License-Identifier: ISC": "ISC",
+        "Licensed under CC BY-SA 3.0": "CC-BY-SA-3.0", "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0", "He was at MIT.": None}
+    own = licences.Notices(licences.NOTICES)
+    found = own.best(*licences._words(pa.array(list(notices))), 0.75)
+    assert [own.names[found[i][0]] if i in found else None for i in range(len(notices))] == list(notices.values())
+
+
 def test_licence_of_a_file_does_not_depend_on_other_files(spark):
     """A made-up notice, alone and among many files most of which have the same licence."""
     file = (0, "x.py", "Copyright 2020 Jane Doe. Licensed under the MIT License.")
