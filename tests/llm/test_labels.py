@@ -6,6 +6,7 @@ import textwrap
 import zlib
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pyarrow as pa
 import pytest
 from conftest import prose
@@ -98,6 +99,17 @@ def test_licences_are_found_and_inherited(spark):
         5: ("CC-BY-SA-4.0", "own"), 6: (None, None), 7: (None, None), 8: ("MIT", "inherited")}
 
 
+def test_forest_splits_over_the_range_of_all_rows(spark, monkeypatch):
+    """One made-up document of glued words lies outside what a small sample shows."""
+    rng, ranges, forest = random.Random(3), [], quality.IsolationForest
+    rows = [(i, prose(rng, "en", 100)) for i in range(200)] + [(200, " ".join("glued" * 40 + str(i) for i in range(30)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(quality, "IsolationForest", lambda x, low, high: ranges.append((low, high)) or forest(x, low, high))
+    quality.judge_quality(docs, docs.selectExpr("doc_id", "1 as quality"), fit_rows=40)
+    every = quality.features(pd.DataFrame(quality.count_rules(pa.array([x for _, x in rows]))))
+    assert (ranges[0][0] == every.min(axis=0)).all() and (ranges[0][1] == every.max(axis=0)).all()
+
+
 def wrapped(text, mark="", width=60):
     return "\n".join(mark + line for line in textwrap.wrap(text, width))
 
