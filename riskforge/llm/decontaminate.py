@@ -28,6 +28,8 @@ GRAM = 3
 PLACES = 2
 _MOST_REPEATS = 512
 _TRIED = 128
+#: Items embedded at once, which bounds memory.
+_AT_ONCE = 500
 _FILTER_BITS = 20
 
 
@@ -100,17 +102,22 @@ class ItemIndex:
         self.likely = np.zeros(1 << _FILTER_BITS, dtype=bool)
         self.likely[self.grams >> np.uint64(64 - _FILTER_BITS)] = True
 
-        rows = _padded(self.words, self.first[used], self.lengths[used])
-        self.repeats = self._repeats(rows[:500], self.lengths[used][:500], self.limits[used][:500], recall)
-        keys = embed(rows, self.lengths[used], self.repeats)
+        # Items of like length together, so that little is filled up.
+        used = used[np.argsort(self.lengths[used], kind="stable")]
+        parts = [used[i:i + _AT_ONCE] for i in range(0, len(used), _AT_ONCE)]
+        self.repeats = max((self._repeats(self._rows(part), self.lengths[part], self.limits[part], recall)
+                            for part in parts), default=1)
+        keys = np.concatenate([np.zeros((0, self.repeats), np.uint64),
+                               *(embed(self._rows(part), self.lengths[part], self.repeats) for part in parts)])
         order = np.argsort(keys.ravel(), kind="stable")
         self.keys, self.key_item = keys.ravel()[order], np.repeat(used, self.repeats)[order]
 
+    def _rows(self, items: np.ndarray) -> np.ndarray:
+        return _padded(self.words, self.first[items], self.lengths[items])
+
     @staticmethod
     def _repeats(rows: np.ndarray, lengths: np.ndarray, limits: np.ndarray, recall: float) -> int:
         """Walks needed for ``recall`` of the hardest item, tried with as many random edits as are allowed."""
-        if not len(rows):
-            return 1
         rng, edited = np.random.default_rng(9), np.zeros_like(rows)
         for i, (n, limit) in enumerate(zip(lengths, limits)):
             words = rows[i, :n].tolist()

@@ -61,6 +61,13 @@ def test_edited_benchmark_items_are_found(spark, odd_docs):
     assert decontaminate.find_items(odd_docs, given.filter("1 = 0")).count() == 0
 
 
+def test_long_items_after_many_short_ones_get_their_walks():
+    rng = random.Random(2)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(n)) for n in [16] * 600 + [600] * 3]
+    short = decontaminate.ItemIndex(texts[:600], 0.8, 0.99).repeats
+    assert decontaminate.ItemIndex(texts, 0.8, 0.99).repeats > 2 * short
+
+
 def counts_by_hand(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
