@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskforge.llm import bpe, decontaminate, language, near_copies, packed, quality, repeated_text, sharding
+from riskforge.llm import (bpe, decontaminate, language, near_copies, packed, periodic_runs, quality, repeated_text, sharding,
+                           vector_search)
 from riskforge.llm.wordids import shared_encoder
 from riskforge.session import scratch_path
 
@@ -80,3 +81,23 @@ def packed_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     files = packed.write_ids(docs, lambda: shared_encoder(shared.value, end_id=1), folder)
     return packed.read_ids(spark, folder, files, key_type=docs.schema["doc_id"].dataType.simpleString()).drop("ids")
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors with the largest inner product for every 50th vector."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return vector_search.best_matches(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, its longest one, and checksums of all runs and the collapsed text."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.expr("-1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda x: F.concat(x, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
