@@ -18,10 +18,10 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskforge.ml import compact, ensembles, evaluation, explain, importance, learners, tuning
+from riskforge.ml import boosting, compact, ensembles, evaluation, explain, importance, learners, tuning
 from riskforge.ml.matrix import model_matrix
 from riskforge.plans import feature_table as wide
-from riskforge.session import scratch_path
+from riskforge.session import cut_lineage, scratch_path
 from riskforge.sources.predictions import read_report, write_predictions, write_report
 from riskforge.sources.tables import LENDING_TABLES, read_table
 
@@ -33,6 +33,7 @@ log = logging.getLogger(__name__)
 # folder, so jobs of one session train on one materialised copy instead of
 # rebuilding every rollup; a table that is written anew is built anew.
 _MATRICES: dict[tuple, object] = {}
+_ROWS: dict[int, object] = {}
 
 
 def _files(spark: SparkSession, table: DataFrame) -> tuple:
@@ -165,26 +166,31 @@ def model_leaderboard(spark: SparkSession, tables_dir: str, output_dir: str | No
     return board
 
 
+def _rows(spark: SparkSession, tables_dir: str) -> tuple:
+    """The model matrix, and its labelled rows in three folds with their bins, kept like the matrix."""
+    mm = _matrix(spark, tables_dir)
+    if id(mm) not in _ROWS:
+        _ROWS[id(mm)] = boosting.prepare(mm, k=3)
+    return mm, _ROWS[id(mm)]
+
+
 def grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-validated AUC of every point of the boosted-tree grid."""
-    prep = evaluation.prepare(_matrix(spark, tables_dir), k=3)
-    return tuning.grid_search(prep, tuning.GRID, k=3, seed=1)
+    return tuning.grid_search(spark, _rows(spark, tables_dir)[1])
 
 
 def random_search(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ten seeded random grid points by 3-fold AUC; the winner is refitted on
     all labelled rows and saved."""
-    prep = evaluation.prepare(_matrix(spark, tables_dir), k=3)
-    table, best = tuning.random_search(prep, tuning.RANDOM_GRID, n=10, k=3, seed=1)
-    model = evaluation.fit("boosted_trees", prep.data, 1, **best)
-    model.write().overwrite().save(os.path.join(_out(spark, output_dir, "random-search"), "best_model"))
+    _, rows = _rows(spark, tables_dir)
+    table, best = tuning.random_search(spark, rows)
+    ensembles.fit_vote(rows, [best]).save(spark, os.path.join(_out(spark, output_dir, "random-search"), "best_model"))
     return table
 
 
 def validation_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training and validation AUC of boosted trees as depth, then rounds, vary."""
-    prep = evaluation.prepare(_matrix(spark, tables_dir), k=3)
-    return tuning.validation_curve(prep, tuning.CURVES, k=3, seed=1)
+    return tuning.validation_curve(spark, _rows(spark, tables_dir)[1])
 
 
 # --- importance and selection -------------------------------------------------------------------
@@ -227,18 +233,11 @@ def select_top_features(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
                                  "feature string, rank int, holdout_auc double")
 
 
-def _final_ensemble(spark, tables_dir, members=ensembles.FINAL_MEMBERS):
-    mm = _matrix(spark, tables_dir)
-    labelled = ensembles.labelled_for_fit(mm)
-    model = ensembles.soft_vote_pipeline(mm.features, members, seed=1).fit(labelled)
-    return mm, model
-
-
 def ensemble_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Importances of the two final boosted-tree members, each rescaled to
     total 100, averaged and ranked."""
-    mm, model = _final_ensemble(spark, tables_dir)
-    return importance.ensemble_ranking(spark, ensembles.member_importances(model, mm.features))
+    model = ensembles.fit_vote(_rows(spark, tables_dir)[1])
+    return importance.ensemble_ranking(spark, ensembles.member_importances(model))
 
 
 def select_by_importance(spark: SparkSession, tables_dir: str, threshold: float = 0.0,
@@ -246,33 +245,35 @@ def select_by_importance(spark: SparkSession, tables_dir: str, threshold: float
     """Keep features whose averaged member importance is above ``threshold``,
     refit the soft vote on them, report the kept list and 3-fold AUC, write
     and return the predictions of the unlabelled applicants."""
-    mm, model = _final_ensemble(spark, tables_dir)
-    members = ensembles.member_importances(model, mm.features)
-    avg = [(f, sum(m[i][1] for m in members) / len(members)) for i, (f, _) in enumerate(members[0])]
-    kept = importance.kept_features(avg, threshold)
-    result = ensembles.train_and_score(mm, features=kept)
+    mm, rows = _rows(spark, tables_dir)
+    ranked = importance.ensemble_ranking(spark, ensembles.member_importances(ensembles.fit_vote(rows))).collect()
+    kept = importance.kept_features([(r["feature"], r["voting_importance"]) for r in ranked], threshold)
+    columns = [mm.features.index(f) for f in kept]
     out = _out(spark, output_dir, "select-by-importance")
     spark.createDataFrame([(f,) for f in kept], "feature string").coalesce(1) \
         .write.mode("overwrite").option("header", True).csv(os.path.join(out, "kept_features"))
-    _report_auc(spark, out, result.cv_auc)
-    write_predictions(result.predictions, os.path.join(out, "predictions"))
-    return result.predictions
+    return _train_and_write(spark, mm, rows, [boosting.with_columns(m, columns) for m in ensembles.FINAL_MEMBERS], out)
 
 
 # --- ensembles and the final flow ---------------------------------------------------------------
 
 
+def _train_and_write(spark: SparkSession, mm, rows, members, out: str) -> DataFrame:
+    """Fit and cross-validate a soft vote; write its model, AUC and the returned predictions below ``out``."""
+    result = ensembles.train_vote(rows, members)
+    result.model.save(spark, os.path.join(out, "model"))
+    predictions = cut_lineage(result.model.score(mm.unlabelled(), mm.key))
+    write_predictions(predictions, os.path.join(out, "predictions"))
+    _report_auc(spark, out, result.cv_auc)
+    return predictions
+
+
 def train_and_score(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the final soft vote (two boosted-tree models, 1,200 rounds, rate
     0.1, depths 6 and 8), report its 3-fold AUC, score the unlabelled
     applicants, write the predictions and save the model."""
-    mm = _matrix(spark, tables_dir)
-    result = ensembles.train_and_score(mm)
-    out = _out(spark, output_dir, "train-and-score")
-    result.model.write().overwrite().save(os.path.join(out, "model"))
-    write_predictions(result.predictions, os.path.join(out, "predictions"))
-    _report_auc(spark, out, result.cv_auc)
-    return result.predictions
+    mm, rows = _rows(spark, tables_dir)
+    return _train_and_write(spark, mm, rows, ensembles.FINAL_MEMBERS, _out(spark, output_dir, "train-and-score"))
 
 
 def stack_models(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -29,27 +29,6 @@ class ClassOneProbability(Transformer, HasInputCol, HasOutputCol, DefaultParamsR
         return df.withColumn(self.getOutputCol(), vector_to_array(F.col(self.getInputCol()))[1])
 
 
-class WeightedMean(Transformer, HasInputCols, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
-    """``sum(w_i * c_i) / sum(w_i)`` of score columns: a soft vote."""
-
-    weights = Param(Params._dummy(), "weights", "weight per input column", typeConverter=TypeConverters.toListFloat)
-
-    @keyword_only
-    def __init__(self, inputCols: list[str] | None = None, outputCol: str = "score",
-                 weights: list[float] | None = None):
-        super().__init__()
-        self._setDefault(weights=[])
-        self._set(**self._input_kwargs)
-
-    def _transform(self, df: DataFrame) -> DataFrame:
-        cols = self.getInputCols()
-        w = self.getOrDefault(self.weights) or [1.0] * len(cols)
-        total = F.lit(0.0)
-        for c, wi in zip(cols, w):
-            total = total + F.lit(float(wi)) * F.col(c)
-        return df.withColumn(self.getOutputCol(), total / F.lit(float(sum(w))))
-
-
 class FillMissing(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
     """Replaces missing and non-finite values of the input columns by a
     constant (``-1`` by default), cast to double, into ``{column}{suffix}``

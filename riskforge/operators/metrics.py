@@ -42,15 +42,28 @@ def cumulative_counts(counts: DataFrame) -> DataFrame:
     return ranked.drop("__bounds").join(F.broadcast(totals), "score_column")
 
 
+def _areas(counts: DataFrame) -> DataFrame:
+    """Class sizes and ordered pairs (of a positive above a negative) for each score column of class counts."""
+    pairs = F.col("pos") * (F.col("cum_neg") + F.lit(0.5) * F.col("neg"))
+    return cumulative_counts(counts).groupBy("score_column").agg(
+        F.first("P").cast("bigint").alias("P"), F.first("N").cast("bigint").alias("N"),
+        F.sum(pairs.cast("double")).alias("__pairs"))
+
+
+def roc_auc_by_group(df: DataFrame, group: str, label: str, score: str) -> DataFrame:
+    """Exact area under the ROC curve of one score within each group: ``(group, auc)``."""
+    counts = df.where(qcol(label).isNotNull() & qcol(score).isNotNull()).groupBy(
+        qcol(group).alias("score_column"), qcol(score).alias("score")).agg(
+        F.count_if(qcol(label) == 1).alias("pos"), F.count_if(qcol(label) != 1).alias("neg"))
+    return _areas(counts).select(F.col("score_column").alias(group), F.try_divide(
+        F.col("__pairs"), F.col("P").cast("double") * F.col("N").cast("double")).alias("auc"))
+
+
 def roc_auc(df: DataFrame, label: str, scores: Sequence[str] | dict) -> DataFrame:
     """Exact area under the ROC curve per score column, ties counting one
     half: ``(score_column, n_pos, n_neg, auc)``; ``auc`` is missing without
     both classes."""
-    cum = cumulative_counts(score_counts(df, label, scores))
-    pairs = F.col("pos") * (F.col("cum_neg") + F.lit(0.5) * F.col("neg"))
-    found = cum.groupBy("score_column").agg(
-        F.first("P").cast("bigint").alias("P"), F.first("N").cast("bigint").alias("N"),
-        F.sum(pairs.cast("double")).alias("__pairs"))
+    found = _areas(score_counts(df, label, scores))
     # A score without any value has no counts, but still a row.
     names = df.sparkSession.createDataFrame([(c,) for c in scores], "score_column string")
     return names.join(found, "score_column", "left").withColumns(
