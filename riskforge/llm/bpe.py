@@ -89,7 +89,7 @@ class PrefixEncoder:
 
     def encode(self, piece: bytes) -> list[int]:
         token = self.ranks.get(piece)
-        if token is not None and self._stands(token):
+        if token is not None:  # a piece with a token of its own is never merged from parts
             return [token]
         return self.tokens(self.extend(piece, []))
 

@@ -31,6 +31,8 @@ _TRIED = 128
 #: Items embedded at once, which bounds memory.
 _AT_ONCE = 500
 _FILTER_BITS = 20
+#: Items with fewer words are matched exactly.
+SHORT = 5
 
 
 def edit_limit(words: int, similarity: float) -> int:
@@ -80,16 +82,36 @@ def _padded(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     return np.where(inside, words[np.where(inside, starts[:, None] + place, 0)], np.uint64(0))
 
 
+def split_words(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``word_spans``, but every character of Chinese and Japanese, which have no spaces, is a word."""
+    starts, ends, first = word_spans(text, offsets, SEPARATORS)
+    signs = np.flatnonzero((text >= 0xE3) & (text <= 0xE9))  # first of the three bytes of U+3000 to U+9FFF
+    if not len(signs):
+        return starts, ends, first
+    cuts = np.unique(np.append(signs, signs + 3))
+    word = np.searchsorted(starts, cuts, "right") - 1
+    cuts = cuts[(cuts > starts[word]) & (cuts < ends[word])]
+    starts, ends = np.sort(np.append(starts, cuts)), np.sort(np.append(ends, cuts))
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
 class ItemIndex:
     """Benchmark items, their runs of three words, and the buckets of their embeddings."""
 
     def __init__(self, texts: list[str], similarity: float, recall: float):
         text, offsets = layout(pa.array(texts, pa.large_string()), lower=True)
-        starts, ends, first = word_spans(text, offsets, SEPARATORS)
+        starts, ends, first = split_words(text, offsets)
         self.words = span_hash(prefix_hash(text), starts, ends)
         self.first, self.lengths = first[:-1], np.diff(first)
         self.limits = np.array([edit_limit(int(n), similarity) for n in self.lengths], dtype=np.int64)
-        used = np.flatnonzero(self.lengths >= 5)
+        used = np.flatnonzero(self.lengths >= SHORT)
+        #: For each number of words, the hashes of the short items and their numbers.
+        self.short = {}
+        for n in range(1, SHORT):
+            if len(items := np.flatnonzero(self.lengths == n)):
+                own = np.concatenate([ngram_hash(self.words[first[i]:first[i] + n], n) for i in items])
+                order = np.argsort(own, kind="stable")
+                self.short[n] = own[order], items[order]
         grams, item, place = [], [], []
         for i in used:
             own = ngram_hash(self.words[first[i]:first[i + 1]], GRAM)
@@ -102,15 +124,20 @@ class ItemIndex:
         self.likely = np.zeros(1 << _FILTER_BITS, dtype=bool)
         self.likely[self.grams >> np.uint64(64 - _FILTER_BITS)] = True
 
-        # Items of like length together, so that little is filled up.
-        used = used[np.argsort(self.lengths[used], kind="stable")]
-        parts = [used[i:i + _AT_ONCE] for i in range(0, len(used), _AT_ONCE)]
-        self.repeats = max((self._repeats(self._rows(part), self.lengths[part], self.limits[part], recall)
-                            for part in parts), default=1)
-        keys = np.concatenate([np.zeros((0, self.repeats), np.uint64),
-                               *(embed(self._rows(part), self.lengths[part], self.repeats) for part in parts)])
-        order = np.argsort(keys.ravel(), kind="stable")
-        self.keys, self.key_item = keys.ravel()[order], np.repeat(used, self.repeats)[order]
+        # Items of like length share their number of walks, so a long item costs short ones nothing.
+        self.groups = {}
+        for size in np.unique(self._size(self.lengths[used])).tolist():
+            own = used[self._size(self.lengths[used]) == size]
+            parts = [own[i:i + _AT_ONCE] for i in range(0, len(own), _AT_ONCE)]
+            repeats = max(self._repeats(self._rows(part), self.lengths[part], self.limits[part], recall) for part in parts)
+            keys = np.concatenate([embed(self._rows(part), self.lengths[part], repeats) for part in parts]).ravel()
+            order = np.argsort(keys, kind="stable")
+            self.groups[size] = repeats, keys[order], np.repeat(own, repeats)[order]
+        self.repeats = max((r for r, _, _ in self.groups.values()), default=1)
+
+    @staticmethod
+    def _size(lengths: np.ndarray) -> np.ndarray:
+        return np.log2(lengths).astype(np.int64)
 
     def _rows(self, items: np.ndarray) -> np.ndarray:
         return _padded(self.words, self.first[items], self.lengths[items])
@@ -133,10 +160,11 @@ class ItemIndex:
     def matches(self, column: pa.Array) -> Iterator[tuple[int, int, int, int]]:
         """Row, item, first word and edit distance of the best match of each item in each text."""
         text, offsets = layout(column, lower=True)
-        starts, ends, first = word_spans(text, offsets, SEPARATORS)
+        starts, ends, first = split_words(text, offsets)
+        words = span_hash(prefix_hash(text), starts, ends)
+        yield from self._short_matches(words, first)
         if len(starts) < GRAM or not len(self.grams):
             return
-        words = span_hash(prefix_hash(text), starts, ends)
         grams = ngram_hash(words, GRAM)
         maybe = np.flatnonzero(self.likely[grams >> np.uint64(64 - _FILTER_BITS)])
         low, high = (np.searchsorted(self.grams, grams[maybe], side) for side in ("left", "right"))
@@ -159,10 +187,13 @@ class ItemIndex:
             return
         start, length, row = windows
         size = np.minimum(length, first[row + 1] - start)
-        keys = embed(_padded(words, start, size), length, self.repeats)
-        low, high = (np.searchsorted(self.keys, keys, side) for side in ("left", "right"))
-        pairs = {(int(w), int(i)) for w, r in zip(*np.nonzero(high > low))
-                 for i in self.key_item[low[w, r]:high[w, r]]}
+        pairs = set()
+        for group, (repeats, known, items) in self.groups.items():
+            own = np.flatnonzero(self._size(length) == group)
+            for part in np.array_split(own, max(1, len(own) * repeats >> 22)):
+                keys = embed(_padded(words, start[part], size[part]), length[part], repeats)
+                low, high = (np.searchsorted(known, keys, side) for side in ("left", "right"))
+                pairs |= {(int(part[w]), int(i)) for w, r in zip(*np.nonzero(high > low)) for i in items[low[w, r]:high[w, r]]}
         best: dict[tuple[int, int], tuple[int, int]] = {}
         by_item: dict[int, list[int]] = {}
         for window, i in sorted(pairs):
@@ -180,6 +211,21 @@ class ItemIndex:
             yield r, i, at, distance
 
 
+    def _short_matches(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """The first place of each short item in each text."""
+        for n, (known, items) in self.short.items():
+            grams = ngram_hash(words, n)
+            low, high = (np.searchsorted(known, grams, side) for side in ("left", "right"))
+            found = {}
+            for at in np.flatnonzero(high > low).tolist():
+                row = int(np.searchsorted(first, at, "right")) - 1
+                if at + n <= first[row + 1]:
+                    for item in items[low[at]:high[at]].tolist():
+                        found.setdefault((row, item), at - int(first[row]))
+            for (row, item), at in found.items():
+                yield row, item, at, 0
+
+
 def _blocks(items: DataFrame, item_key: str, text: str, most: int) -> Iterator[list[tuple]]:
     """Items with text, ``most`` bytes at a time."""
     held, size = [], 0
@@ -200,9 +246,11 @@ def find_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
 
     An item is found if at most a share of 1 - ``similarity`` of its words must be
     changed, added or removed to get a part of the document. Words are compared
-    in lower case and without punctuation. Items of fewer than 5 words tell
-    nothing and are left out, as are null texts. A large benchmark is sent to
-    the tasks in blocks of ``block_bytes``, each against all documents.
+    in lower case and without punctuation; every Chinese or Japanese character
+    counts as one. Items of fewer than 5 words are found only as they are. Null
+    texts and items without a word match nothing, and repeated rows each have
+    their own. A large benchmark is sent to the tasks in blocks of
+    ``block_bytes``, each against all documents.
     """
     kinds = docs.schema[key].dataType.simpleString(), items.schema[item_key].dataType.simpleString()
     item_type = to_arrow_type(items.schema[item_key].dataType)

@@ -148,10 +148,11 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
     """
     rows = labelled.filter(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
         F.col(text).alias("text"), F.col(lang).alias("lang"))
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    # Copies of a text are learned from once, so they don't count here either.
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("n")).collect()}
     share = F.lit(0.0)
     for name, n in counts.items():
-        share = F.when(F.col("lang") == name, min(1.0, texts / len(counts) / n)).otherwise(share)
+        share = F.when(F.col("lang") == name, min(1.0, texts / len(counts) / max(n, 1))).otherwise(share)
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     spare = F.greatest(F.length("text") - chars, F.lit(0)) + 1
     excerpt = F.substring(F.col("text"), (F.pmod(F.hash("text"), spare) + 1).cast("int"), F.lit(chars))

@@ -57,7 +57,9 @@ def test_edited_benchmark_items_are_found(spark, odd_docs):
     for size in (1 << 20, 50):  # one block of items, and several
         found = decontaminate.find_items(table, given, block_bytes=size).collect()
         assert {(r["doc_id"], r["item_id"]) for r in found} == want
-    assert decontaminate.find_items(odd_docs, given).count() == 0
+    # The item of two words is found where it stands as it is, the others nowhere.
+    holds = odd_docs.filter(r"lower(text) rlike '(^|[^\\p{L}0-9])the[^\\p{L}0-9]+of($|[^\\p{L}0-9])'").count()
+    assert [r["item_id"] for r in decontaminate.find_items(odd_docs, given).collect()] == [92] * holds
     assert decontaminate.find_items(odd_docs, given.filter("1 = 0")).count() == 0
 
 
