@@ -18,8 +18,13 @@ ROW = "_row_key"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, or so mixed that no language has a third of the words."""
+    """Drop documents without a letter, or so mixed that no language has a third of the words.
+
+    Without any labelled language nothing is known about mixtures, and all documents with a letter stay.
+    """
     model = language.fit_language_model(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     labelled = language.label_languages(docs, model)
     return labelled.filter((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 1 / 3)).select(docs.columns)
 
@@ -45,10 +50,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
+    """Drop documents that contain a benchmark item of at least five words; shorter ones occur in clean texts too."""
     keyed = _with_row_key(docs)
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = decontaminate.find_items(keyed, items, key=ROW).select(ROW).distinct()
+    found = decontaminate.find_items(keyed, items, key=ROW).filter(F.col("n_words") >= decontaminate.SHORT).select(ROW).distinct()
     return keyed.join(found, ROW, "left_anti").select(docs.columns)
 
 

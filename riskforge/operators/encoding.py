@@ -86,6 +86,17 @@ def fit_vocabularies(df: DataFrame, columns: Sequence[str], min_share: float = 0
             for c, v in out.items()}
 
 
+def two_valued_levels(df: DataFrame, columns: list[str]) -> dict[str, list[str]]:
+    """Levels of the text ``columns`` that have two values, a missing one included."""
+    if not columns:
+        return {}
+    level = F.col("value")
+    found = level_counts(df, columns).groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("values"), F.min(level).alias("first"), F.max(level).alias("last"))
+    return {r["column_name"]: sorted({r["first"], r["last"]}, key=lambda s: s.encode("utf-8"))
+            for r in found.where("values = 2").collect()}
+
+
 def label_encode(df: DataFrame, vocab: Mapping[str, list]) -> DataFrame:
     """Each level becomes its 0-based position in the sorted vocabulary;
     missing (and unseen levels) become missing."""

@@ -126,7 +126,7 @@ def applicant_base(app: DataFrame) -> DataFrame:
 def applicant_features(app: DataFrame, fit_rows: DataFrame | None = None,
                        scale: bool = True) -> DataFrame:
     """Cleaned applicants with derived features, rare levels collapsed (5%),
-    two-valued text label-coded, other text one-hot coded, and numbers
+    text with two values (missing counts as one) label-coded, other text one-hot coded, and numbers
     min-max scaled (key and label excluded). ``fit_rows`` (default: all
     rows) is where levels and ranges are learnt."""
     base = applicant_base(app)
@@ -137,10 +137,10 @@ def applicant_features(app: DataFrame, fit_rows: DataFrame | None = None,
     fit_on = encoding.collapse_rare(fit_on, frequent)
     text = encoding.string_columns_of(base)
     vocab = encoding.fit_vocabularies(fit_on, text)
-    binary = [c for c in text if len(vocab[c]) == 2]
+    binary = encoding.two_valued_levels(fit_on, text)
     others = [c for c in text if c not in binary]
-    coded = encoding.label_encode(base, {c: vocab[c] for c in binary})
-    fit_coded = encoding.label_encode(fit_on, {c: vocab[c] for c in binary})
+    coded = encoding.label_encode(base, binary)
+    fit_coded = encoding.label_encode(fit_on, binary)
     coded, _ = encoding.one_hot(coded, {c: vocab[c] for c in others}, drop_first=False, nan_column=False)
     fit_coded, _ = encoding.one_hot(fit_coded, {c: vocab[c] for c in others}, drop_first=False, nan_column=False)
     coded, fit_coded = finite_or_null(coded), finite_or_null(fit_coded)

@@ -57,17 +57,6 @@ def _few_valued(df: DataFrame, columns: list[str]) -> set[str]:
     return {c for c, n in counts.items() if n < FEW_VALUES}
 
 
-def two_valued_levels(df: DataFrame, columns: list[str]) -> dict[str, list[str]]:
-    """Levels of the text ``columns`` that have two values, a missing one included."""
-    if not columns:
-        return {}
-    level = F.col("value")
-    found = profiling.level_counts(df, columns).groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("values"), F.min(level).alias("first"), F.max(level).alias("last"))
-    return {r["column_name"]: sorted({r["first"], r["last"]}, key=lambda s: s.encode("utf-8"))
-            for r in found.where("values = 2").collect()}
-
-
 def uninformative(df: DataFrame, indicators: list[str], threshold: float) -> list[str]:
     """The 0/1 ``indicators`` of which one value has less than ``threshold`` of the rows."""
     n, *ones = df.selectExpr("count(1)", *[f"coalesce(sum({quoted(c)}), 0)" for c in indicators]).first()
@@ -98,7 +87,7 @@ def previous_application_features(prev: DataFrame, cap_before_sentinels: bool =
 
     # 2. label codes for two-valued text (missing counting as a value), then one-hot
     text = profiling.string_columns(prev, KEYS)
-    df = encoding.label_encode(df, two_valued_levels(prev, text))
+    df = encoding.label_encode(df, encoding.two_valued_levels(prev, text))
     few |= _few_valued(df, measures)  # clamping may leave a measure with few values
     categories = [c for c in df.columns if c in few or c in text]
     vocab = encoding.fit_vocabularies(df, categories, min_share=SPARSE)  # step 3 would drop the rarer ones
