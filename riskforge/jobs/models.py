@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from riskforge.ml import boosting, compact, ensembles, evaluation, explain, importance, learners, tuning
 from riskforge.ml.matrix import model_matrix
 from riskforge.plans import feature_table as wide
+from riskforge.plans.applicant import COMPACT_INPUTS
 from riskforge.session import cut_lineage, scratch_path
 from riskforge.sources.predictions import read_report, write_predictions, write_report
 from riskforge.sources.tables import LENDING_TABLES, read_table
@@ -33,6 +34,7 @@ log = logging.getLogger(__name__)
 # folder, so jobs of one session train on one materialised copy instead of
 # rebuilding every rollup; a table that is written anew is built anew.
 _MATRICES: dict[tuple, object] = {}
+_PLANS: dict[tuple, wide.FeaturePlan] = {}
 _ROWS: dict[int, object] = {}
 
 
@@ -48,11 +50,17 @@ def _files(spark: SparkSession, table: DataFrame) -> tuple:
 
 
 def _matrix(spark: SparkSession, tables_dir: str):
+    return _matrix_and_plan(spark, tables_dir)[0]
+
+
+def _matrix_and_plan(spark: SparkSession, tables_dir: str) -> tuple:
+    """The model matrix of the feature table, and the plan that codes new rows like it."""
     tables = {name: read_table(spark, tables_dir, name) for name in LENDING_TABLES}
     key = (spark.sparkContext.applicationId, *(_files(spark, t) for t in tables.values()))
     if key not in _MATRICES:
-        _MATRICES[key] = model_matrix(wide.feature_table(tables))
-    return _MATRICES[key]
+        table, _PLANS[key] = wide.fit_features(tables)
+        _MATRICES[key] = model_matrix(table)
+    return _MATRICES[key], _PLANS[key]
 
 
 def _out(spark: SparkSession, output_dir: str | None, name: str) -> str:
@@ -316,6 +324,46 @@ def score_requests(spark: SparkSession, tables_dir: str, model_dir: str | None =
     return compact.score_requests(model, reqs)
 
 
+# The model for requests of known applicants.
+HISTORY_MODEL = boosting.Settings(rounds=300, learning_rate=0.05, max_depth=4, feature_share=0.1)
+
+
+def save_history_model(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Fit the full-feature model on labelled applicants; save it with the plan that derives its features."""
+    _, plan = _matrix_and_plan(spark, tables_dir)
+    ensembles.fit_vote(_rows(spark, tables_dir)[1], [HISTORY_MODEL]).save(spark, path)
+    plan.save(os.path.join(path, "plan"))
+
+
+def score_requests_with_history(spark: SparkSession, tables_dir: str, compact_dir: str | None = None,
+                                history_dir: str | None = None) -> DataFrame:
+    """Score each request by its applicant's whole history if it names a known
+    one, else by the compact model. The request's own values replace those of
+    the application. Of several rows of a request the first received counts.
+
+    Both models are loaded from their folders, and fitted and saved first if these aren't given.
+    """
+    if not history_dir:
+        history_dir = scratch_path(spark, "history-model")
+        save_history_model(spark, tables_dir, history_dir)
+    small = PipelineModel.load(compact_dir or compact_model_path(spark, tables_dir))
+    model, plan = boosting.Vote.load(spark, history_dir), wide.FeaturePlan.load(spark, os.path.join(history_dir, "plan"))
+    rows = read_table(spark, tables_dir, "scoring_requests").groupBy("request_id").agg(
+        F.min_by(F.struct(*COMPACT_INPUTS), F.struct("received_at", *COMPACT_INPUTS)).alias("given"))
+    named = rows.join(read_table(spark, tables_dir, "request_applicants"), "request_id", "left")
+    known = read_table(spark, tables_dir, "application").where(~F.col("CODE_GENDER").eqNullSafe("XNA"))
+    named = cut_lineage(named.join(known.select("SK_ID_CURR", F.lit(True).alias("known")), "SK_ID_CURR", "left"))
+
+    full = named.where("known").select("request_id", "SK_ID_CURR", "given").join(known.drop(*COMPACT_INPUTS), "SK_ID_CURR")
+    derived = plan.features(full.select("*", "given.*").drop("given")).drop("SK_ID_CURR")
+    scored = model.score(model_matrix(derived, key="request_id").frame, "request_id", "PROB_1")
+    others = compact.score_requests(small, named.where("known is null").select("request_id", "given.*"))
+    both = scored.select("request_id", F.lit("full").alias("model"), (1 - F.col("PROB_1")).alias("PROB_0"), "PROB_1").union(
+        others.select("request_id", F.lit("compact"), "PROB_0", "PROB_1"))
+    return named.select("request_id", "SK_ID_CURR").join(both, "request_id").select(
+        "request_id", "SK_ID_CURR", "model", "PROB_0", "PROB_1")
+
+
 def explain_scores(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """How much each of the compact model's features raised or lowered the
     log-odds of default of every unlabelled applicant."""

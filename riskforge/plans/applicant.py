@@ -123,32 +123,32 @@ def applicant_base(app: DataFrame) -> DataFrame:
     return derived_features(flagged)
 
 
-def applicant_features(app: DataFrame, fit_rows: DataFrame | None = None,
-                       scale: bool = True) -> DataFrame:
-    """Cleaned applicants with derived features, rare levels collapsed (5%),
-    text with two values (missing counts as one) label-coded, other text one-hot coded, and numbers
-    min-max scaled (key and label excluded). ``fit_rows`` (default: all
-    rows) is where levels and ranges are learnt."""
+def fit_levels(app: DataFrame) -> dict[str, dict[str, list[str]]]:
+    """Levels that decide how text columns are coded: ``frequent`` ones (5% of
+    rows) of columns with rare levels, those of columns with ``two`` values
+    (missing counts as one), and those of all ``other`` text columns."""
     base = applicant_base(app)
-    fit_on = applicant_base(fit_rows) if fit_rows is not None else base
-    rare_cols = [c for c in RARE_COLUMNS if c in base.columns]
-    frequent = encoding.fit_frequent_levels(fit_on, rare_cols, 0.05)
+    frequent = encoding.fit_frequent_levels(base, [c for c in RARE_COLUMNS if c in base.columns], 0.05)
     base = encoding.collapse_rare(base, frequent)
-    fit_on = encoding.collapse_rare(fit_on, frequent)
     text = encoding.string_columns_of(base)
-    vocab = encoding.fit_vocabularies(fit_on, text)
-    binary = encoding.two_valued_levels(fit_on, text)
-    others = [c for c in text if c not in binary]
-    coded = encoding.label_encode(base, binary)
-    fit_coded = encoding.label_encode(fit_on, binary)
-    coded, _ = encoding.one_hot(coded, {c: vocab[c] for c in others}, drop_first=False, nan_column=False)
-    fit_coded, _ = encoding.one_hot(fit_coded, {c: vocab[c] for c in others}, drop_first=False, nan_column=False)
-    coded, fit_coded = finite_or_null(coded), finite_or_null(fit_coded)
-    if not scale:
-        return coded
-    numeric = [c for c in coded.columns if c not in (KEY, LABEL)]
-    ranges = encoding.fit_minmax(fit_coded, numeric)
-    return encoding.minmax_scale(coded, ranges)
+    two = encoding.two_valued_levels(base, text)
+    return {"frequent": {c: sorted(kept) for c, kept in frequent.items()}, "two": two,
+            "other": encoding.fit_vocabularies(base, [c for c in text if c not in two])}
+
+
+def code_applicants(app: DataFrame, levels: dict[str, dict[str, list[str]]]) -> DataFrame:
+    """Cleaned applicants with derived features and text coded by fitted ``levels``, not scaled."""
+    base = encoding.collapse_rare(applicant_base(app), levels["frequent"])
+    coded, _ = encoding.one_hot(encoding.label_encode(base, levels["two"]), levels["other"], drop_first=False, nan_column=False)
+    return finite_or_null(coded)
+
+
+def applicant_features(app: DataFrame) -> DataFrame:
+    """Cleaned applicants with derived features, rare levels collapsed (5%),
+    text with two values label-coded, other text one-hot coded, and numbers
+    min-max scaled (key and label excluded)."""
+    coded = code_applicants(app, fit_levels(app))
+    return encoding.minmax_scale(coded, encoding.fit_minmax(coded, [c for c in coded.columns if c not in (KEY, LABEL)]))
 
 
 def baseline_features(app: DataFrame) -> DataFrame:

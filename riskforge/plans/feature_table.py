@@ -12,10 +12,13 @@ partitioning from join to join.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from riskforge.functions.columns import qcol
 from riskforge.operators import encoding
 from riskforge.operators.rollup import finite_or_null, star_join
 from riskforge.plans import applicant, balances, bureau, installments, previous
@@ -35,19 +38,47 @@ def rollups(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
     ]
 
 
-def feature_table(tables: Mapping[str, DataFrame], scale: bool = True, materialize: bool = True) -> DataFrame:
-    """Join, null non-finite values, then min-max scale every numeric column
-    (key and label excluded) with more than two distinct values.
+@dataclass
+class FeaturePlan:
+    """What the feature table learned from its applicants, to code new rows alike."""
+    levels: dict[str, dict[str, list[str]]]
+    ranges: dict[str, tuple[float, float] | None]
+    #: Key and unscaled history columns of every applicant.
+    history: DataFrame
+
+    def features(self, rows: DataFrame) -> DataFrame:
+        """Feature-table rows for application rows that name their applicant; other columns stay."""
+        coded = applicant.code_applicants(rows, self.levels)
+        return encoding.minmax_scale(finite_or_null(coded.join(self.history, KEY, "left")), self.ranges)
+
+    def save(self, path: str) -> None:
+        self.history.write.mode("overwrite").parquet(f"{path}/history")
+        fitted = json.dumps({"levels": self.levels, "ranges": self.ranges})
+        self.history.sparkSession.createDataFrame([(fitted,)], "fitted string").write.mode("overwrite").parquet(f"{path}/fitted")
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> FeaturePlan:
+        return FeaturePlan(**json.loads(spark.read.parquet(f"{path}/fitted").first()["fitted"]),
+                           history=spark.read.parquet(f"{path}/history"))
+
 
-    With ``materialize`` the joined table is checkpointed to the shared
-    checkpoint folder before the scaling statistics are fitted, so the fit
-    passes and later model fits read it instead of recomputing every rollup.
+def fit_features(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, FeaturePlan]:
+    """The feature table and its plan.
+
+    The joined table is checkpointed to the shared checkpoint folder before
+    the ranges are fitted, so these passes and later model fits read it
+    instead of recomputing every rollup.
     """
-    base = applicant.applicant_features(tables["application"], scale=False)
-    joined = finite_or_null(star_join(base, rollups(tables), KEY))
-    if materialize:
-        joined = cut_lineage(joined)
-    if not scale:
-        return joined
-    numeric = [c for c in joined.columns if c not in (KEY, LABEL)]
-    return encoding.minmax_scale(joined, encoding.fit_minmax(joined, numeric))
+    levels = applicant.fit_levels(tables["application"])
+    base = applicant.code_applicants(tables["application"], levels)
+    joined = cut_lineage(finite_or_null(star_join(base, rollups(tables), KEY)))
+    ranges = encoding.fit_minmax(joined, [c for c in joined.columns if c not in (KEY, LABEL)])
+    own = set(base.columns) - {KEY}
+    history = joined.select(*(qcol(c) for c in joined.columns if c not in own))
+    return encoding.minmax_scale(joined, ranges), FeaturePlan(levels, ranges, history)
+
+
+def feature_table(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Join, null non-finite values, then min-max scale every numeric column
+    (key and label excluded) with more than two distinct values."""
+    return fit_features(tables)[0]
