@@ -101,7 +101,11 @@ def bureau_features(bureau: DataFrame, balance: DataFrame) -> DataFrame:
     """One row per applicant with external-credit aggregates: overall
     (``BB_*``), active only (``BB_NEW_ACTIVE_*``) and closed only
     (``BB_NEW_CLOSED_*``), level shares, and four derived ratios."""
-    per_credit = status_history_features(balance)
+    return credit_features(bureau, status_history_features(balance))
+
+
+def credit_features(bureau: DataFrame, per_credit: DataFrame) -> DataFrame:
+    """``bureau_features`` from the status features of each credit."""
     credits = bureau.drop("CREDIT_CURRENCY").join(per_credit, "SK_ID_BUREAU", "left").select(
         "*",
         recode_levels("CREDIT_TYPE", RARE_CREDIT_TYPES, "Rare").alias("__type"),

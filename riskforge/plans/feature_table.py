@@ -62,8 +62,9 @@ class FeaturePlan:
                            history=spark.read.parquet(f"{path}/history"))
 
 
-def fit_features(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, FeaturePlan]:
-    """The feature table and its plan.
+def fit_features(tables: Mapping[str, DataFrame], parts: list[DataFrame] | None = None) -> tuple[DataFrame, FeaturePlan]:
+    """The feature table and its plan, from the applicants and the ``rollups`` of
+    their histories, or from ``parts`` that already hold these.
 
     The joined table is checkpointed to the shared checkpoint folder before
     the ranges are fitted, so these passes and later model fits read it
@@ -71,7 +72,7 @@ def fit_features(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, FeaturePla
     """
     levels = applicant.fit_levels(tables["application"])
     base = applicant.code_applicants(tables["application"], levels)
-    joined = cut_lineage(finite_or_null(star_join(base, rollups(tables), KEY)))
+    joined = cut_lineage(finite_or_null(star_join(base, rollups(tables) if parts is None else parts, KEY)))
     ranges = encoding.fit_minmax(joined, [c for c in joined.columns if c not in (KEY, LABEL)])
     own = set(base.columns) - {KEY}
     history = joined.select(*(qcol(c) for c in joined.columns if c not in own))

@@ -49,15 +49,16 @@ def write_batch(folder: str, rows: DataFrame, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(os.path.join(folder, f"{BATCH}={batch_id}"))
 
 
-def current_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Each applicant's features as of the last finished batch."""
+def current_features(spark: SparkSession, folder: str, key: str = KEY) -> DataFrame:
+    """The features of each applicant (or other ``key``) as of the last finished batch."""
     log = spark.read.parquet(folder)
-    columns = [c for c in log.columns if c not in (KEY, BATCH)]
-    latest = log.groupBy(KEY).agg(F.max_by(F.struct(*columns), BATCH).alias("latest"))
-    return latest.select(KEY, "latest.*")
+    columns = [c for c in log.columns if c not in (key, BATCH)]
+    latest = log.groupBy(key).agg(F.max_by(F.struct(*columns), BATCH).alias("latest"))
+    return latest.select(key, "latest.*")
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists at ``path``, on any file system that Spark reads."""
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
@@ -70,7 +71,7 @@ def stream_reader(spark: SparkSession, source: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if not _is_dir(spark, source):
+    if not is_dir(spark, source):
         reader = reader.option("pathGlobFilter", os.path.basename(source))
         source = os.path.dirname(source)
     return reader.parquet(source)
