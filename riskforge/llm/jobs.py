@@ -41,6 +41,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language.label_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
 
 
+def corpus_language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of words per language in each source of the documents."""
+    docs = _table(spark, tables_dir, "documents")
+    return language.language_mix(docs, language.fit_language_model(docs))
+
+
 def byte_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document in a byte-level BPE vocabulary, and checksums of ids and decoded text."""
     ranks = bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))

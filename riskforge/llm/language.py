@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -227,6 +227,26 @@ def label_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -
     return docs.select([f.name for f in kept]).mapInArrow(label, schema)
 
 
+def language_mix(docs: DataFrame, model: LanguageModel, group: str = "source", text: str = "text") -> DataFrame:
+    """Words of each language in every ``group`` of documents, and their share of the group's words.
+
+    Every word counts for the language that it has in its text, so mixed texts
+    count for several. Texts without a letter have no language and don't count;
+    rows without a group are a group of their own, and repeated rows count each.
+    """
+    @F.arrow_udf("long")
+    def n_words(column: pa.Array) -> pa.Array:
+        first = word_spans(*layout(column, lower=True), SEPARATORS)[2]
+        return pa.array(np.diff(first).astype(np.int64))
+
+    labelled = label_languages(docs.select(F.col(group).alias("part"), F.col(text).alias("text")), model)
+    length = F.expr("transform(runs, (run, i) -> struct(run.lang, coalesce(get(runs, i + 1).first_word, words) - run.first_word as n))")
+    words = (labelled.filter(F.size("runs") > 0).withColumn("words", n_words("text")).select("part", F.inline(length))
+             .groupBy("part", "lang").agg(F.sum("n").alias("n_words")))
+    share = F.col("n_words") / F.sum("n_words").over(Window.partitionBy("part"))  # a row for each language
+    return words.select(F.col("part").alias(group), "lang", "n_words", share.alias("share"))
+
+
 def held_out(key: Column) -> Column:
     """Whether a row is kept from training: its key's checksum leaves 2 on division by 4."""
     return F.coalesce(F.pmod(F.crc32(key.cast("string")), F.lit(4)) == 2, F.lit(False))

@@ -88,6 +88,8 @@ NAMES = [
     ("MIT", "MIT License"), ("ISC", "ISC License"), ("0BSD", "0BSD"), ("Unlicense", "Unlicense"),
     *[(f"BSD-{n}-Clause", name.format(n)) for n in (2, 3, 4) for name in ("BSD {}-Clause", "{}-Clause BSD")],
     ("BSD-2-Clause", "Simplified BSD License"), ("BSD-3-Clause", "New BSD License"), ("CC0-1.0", "CC0 1.0"),
+    ("BSL-1.0", "Boost Software License"), ("Zlib", "zlib License"), ("Artistic-2.0", "Artistic License 2.0"),
+    ("EUPL-1.2", "European Union Public Licence v. 1.2"), ("EUPL-1.2", "EUPL v. 1.2"),
     *[(f"{short}-{v}", name.format(v)) for short, long, v in [
         ("Apache", "Apache License", "2.0"), ("MPL", "Mozilla Public License", "2.0"), ("MPL", "Mozilla Public License", "1.1"),
         ("EPL", "Eclipse Public License", "2.0"), ("EPL", "Eclipse Public License", "1.0")]
@@ -132,7 +134,9 @@ NOTICES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
 ]
 #: Names, without extension, of files that speak for their directory.
-LICENCE_FILES = ["license", "licence", "copying", "copyright", "notice"]
+LICENCE_FILES = ["license", "licence", "unlicense", "unlicence", "copying", "copyright", "notice"]
+#: Such names with that of a licence before or after them, as in LICENSE-MIT; not those of program files.
+LICENCE_FILE = r"(^|/)([^/]*[-_.])?(" + "|".join(LICENCE_FILES) + r")([-_][^/.]*(\.\d+)*)?(\.(txt|md|rst|html))?$"
 
 
 #: Words that begin comment lines in some languages.
@@ -282,7 +286,7 @@ def scan_licences(files: DataFrame, key: str = "doc_id", path: str = "path", tex
     scanned = spark.read.parquet(out).withColumn("folder", F.regexp_replace("path", "/?[^/]*$", ""))
 
     name = F.lower(F.regexp_extract("path", r"([^/.]*)[^/]*$", 1))
-    given = (scanned.filter(name.isin(LICENCE_FILES) & F.col("licence").isNotNull()).groupBy("folder")
+    given = (scanned.filter((name.isin(LICENCE_FILES) | F.lower("path").rlike(LICENCE_FILE)) & F.col("licence").isNotNull()).groupBy("folder")
              .agg(F.min(F.struct("path", "licence", "similarity")).alias("given")).withColumnRenamed("folder", "above"))
     folders = scanned.filter("path is not null").select("folder").distinct()
     steps = F.split("folder", "/")

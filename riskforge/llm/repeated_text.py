@@ -142,15 +142,32 @@ def _pack(place: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     return (place << 16) | ((place - first) << 8) | (last - first)
 
 
-def repeated_spans(docs: DataFrame, text: str = "text") -> DataFrame:
+def first_hash(text: Column) -> Column:
+    return F.xxhash64(text)
+
+
+def text_names(docs: DataFrame, text: str = "text") -> Column:
+    """A number for every text that no different text of ``docs`` has.
+
+    Among billions of texts a few pairs share a hash of 64 bits. These hashes,
+    which another one tells apart, are found first, and their texts are named by
+    the other one. Of n texts about n * n / 2^65 pairs meet, so the list is short.
+    """
+    first, other = first_hash(F.col(text)), F.xxhash64(F.lit("other"), text)
+    shared = docs.filter(F.octet_length(text) >= WINDOW).groupBy(first.alias("name")).agg(
+        F.min(other).alias("low"), F.max(other).alias("high")).filter("low <> high").select("name").collect()
+    return F.when(first.isin([r["name"] for r in shared]), other).otherwise(first) if shared else first
+
+
+def repeated_spans(docs: DataFrame, text: str = "text", name: Column | None = None) -> DataFrame:
     """Spans (start and end in UTF-8 bytes) covered by repeated windows, for every text that has any.
 
-    ``text_hash`` is xxhash64 of the text and tells texts apart; copies of a
-    text are repeated from start to end.
+    ``text_hash`` is the text's ``name`` (from ``text_names`` unless given); copies
+    of a text are repeated from start to end.
     """
     spark = docs.sparkSession
     source = docs.filter(F.octet_length(text) >= WINDOW).select(
-        F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+        (text_names(docs, text) if name is None else name).alias("text_hash"), F.col(text).alias("text"))
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -288,8 +305,11 @@ def cut_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     new = ["n_bytes", "n_removed", "spans", "kept"]
     others = [c for c in docs.columns if c not in (text, *new)]
-    spans = repeated_spans(docs, text).groupBy("text_hash").agg(
-        F.collect_list(F.struct("start", "end")).alias("found"))
+    name = text_names(docs, text)
+    spans = repeated_spans(docs, text, name).groupBy("text_hash").agg(
+        F.collect_list(F.struct("start", "end")).alias("found")).withColumn("spread", F.lit(0))
+    # Short and missing texts have no spans; spread over the tasks, they don't meet in one.
+    spread = F.when(F.octet_length(text) >= WINDOW, 0).otherwise(1 + F.pmod(F.monotonically_increasing_id(), F.lit(1 << 20)))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -304,10 +324,10 @@ def cut_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
                     zip(*out), (pa.int64(), pa.int64(), spans_type, pa.binary())))], names=["others", *new])
 
     source = docs.select(F.struct(*others).alias("others"), F.col(text).alias("text"),
-                         F.xxhash64(text).alias("text_hash"))
+                         name.alias("text_hash"), spread.cast("int").alias("spread"))
     schema = StructType(source.select("others").schema.fields + StructType.fromDDL(
         "n_bytes long, n_removed long, spans array<struct<start:long,end:long>>, kept binary").fields)
-    return (source.join(spans, "text_hash", "left").select("others", "text", "found")
+    return (source.join(spans, ["text_hash", "spread"], "left").select("others", "text", "found")
             .mapInArrow(cut, schema).select("others.*", *new))
 
 

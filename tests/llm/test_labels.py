@@ -108,6 +108,18 @@ def test_licences_are_found_and_inherited(spark):
         5: ("CC-BY-SA-4.0", "own"), 6: (None, None), 7: (None, None), 8: ("MIT", "inherited")}
 
 
+def test_files_named_after_their_licence(spark):
+    """A made-up tree with two licences and a program that is named like a licence file."""
+    mit, apache = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0."
+    files = [(1, "a/LICENSE-MIT", mit), (2, "a/LICENSE-APACHE", apache), (3, "a/src/x.rs", ""), (4, "b/MIT-LICENSE.txt", mit),
+             (5, "b/x.rb", ""), (6, "c/UNLICENSE", licences.TEXTS[10][1]), (7, "c/x.c", ""), (8, "d/license_check.py", mit), (9, "d/y.py", ""),
+             (10, "e/LICENSE_1_0.txt", "Distributed under the Boost Software License, Version 1.0."), (11, "e/x.hpp", "")]
+    rows = licences.scan_licences(spark.createDataFrame(files, "doc_id int, path string, text string")).collect()
+    found = {r["doc_id"]: r["licence"] for r in rows if r["basis"] != "own"}
+    assert found == {3: "Apache-2.0", 5: "MIT", 7: "Unlicense", 9: None, 11: "BSL-1.0"}
+    assert licences.scan_licences(spark.createDataFrame([], "doc_id int, path string, text string")).count() == 0
+
+
 def test_forest_splits_over_the_range_of_all_rows(spark, monkeypatch):
     """One made-up document of glued words lies outside what a small sample shows."""
     rng, ranges, forest = random.Random(3), [], quality.IsolationForest
@@ -194,6 +206,8 @@ def test_shards_are_even_and_keep_groups(odd_docs, no_docs):
         slots[r["shard"]].append(r["slot"])
         load[r["shard"]] += r["size"]
     assert all(len(x) == 1 for x in texts.values())
+    largest = max(sum(r["size"] for r in rows if r["text_crc32"] == x) for x in texts)
+    assert max(load.values()) - min(load.values()) <= largest
     assert all(sorted(x) == list(range(len(x))) for x in slots.values())
     assert Counter((r["doc_id"], r["size"], r["text_crc32"]) for r in rows) == Counter(
         (d["doc_id"], len((d["text"] or "").encode()) + 1, zlib.crc32((d["text"] or "").encode())) for d in odd_docs.collect())

@@ -85,3 +85,13 @@ def test_language_of_copied_texts_is_learned(spark):
 def test_piece_with_a_token_that_merges_never_reach():
     ranks = {bytes([i]): i for i in range(256)} | {b"abc": 256}
     assert bpe.PrefixEncoder(ranks).encode(b"abc") == [256]
+
+
+def test_words_of_mixed_texts_count_for_their_language(spark):
+    rng = random.Random(8)
+    model = language.fit_language_model(spark.createDataFrame(
+        [(prose(rng, lang, 60), lang) for lang in ("en", "fr") for _ in range(60)], "text string, lang string"))
+    rows = [("a", prose(rng, "en", 300) + " " + prose(rng, "fr", 100)), ("a", None), ("b", prose(rng, "fr", 50)), ("b", "12 34"), (None, "")]
+    found = {(r["source"], r["lang"]): r for r in language.language_mix(spark.createDataFrame(rows, "source string, text string"), model).collect()}
+    assert found["a", "en"]["share"] == pytest.approx(0.75, abs=0.03) and found["b", "fr"]["share"] > 0.9
+    assert sum(r["n_words"] for (source, _), r in found.items() if source == "a") == 400

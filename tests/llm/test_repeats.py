@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from riskforge.llm import repeated_text
 from riskforge.llm.components import connected_components
@@ -40,6 +41,11 @@ def test_crowded_buckets_are_refined_through_a_shuffle(odd_docs, monkeypatch):
     check_cut(odd_docs.filter("doc_id >= 200 or doc_id < 20"))
 
 
+def test_texts_with_one_hash_stay_apart(odd_docs, monkeypatch):
+    monkeypatch.setattr(repeated_text, "first_hash", lambda text: F.length(text).cast("long") % 3)
+    check_cut(odd_docs.filter("doc_id is null or doc_id <> 407"))
+
+
 def test_cut_without_rows(no_docs):
     assert repeated_text.cut_repeats(no_docs).count() == 0
 
