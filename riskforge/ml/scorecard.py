@@ -26,6 +26,8 @@ BASE = "(base)"
 SCORE = "default_probability"
 #: Keeps columns that say the same from cancelling each other with large weights.
 PENALTY = 0.01
+#: Bins up to which the values of text columns are sent to every task instead of shuffling the rows for each column.
+SENT_BINS = 100_000
 
 
 def fit_bins(labelled: DataFrame, label: str, exclude: tuple[str, ...] = ()) -> DataFrame:
@@ -71,6 +73,7 @@ def look_up(df: DataFrame, bins: DataFrame, value: str) -> tuple[DataFrame, list
 
     Ranges of numbers are few and become expressions; values of text are joined.
     """
+    send = F.broadcast if bins.count() <= SENT_BINS else (lambda found: found)
     texts = {f.name for f in df.schema.fields if f.dataType.typeName() == "string"}
     columns = sorted(r[0] for r in bins.where(F.col("column_name") != BASE).select("column_name").distinct().collect())
     ranges: dict[str, list] = {c: [] for c in columns}
@@ -84,7 +87,7 @@ def look_up(df: DataFrame, bins: DataFrame, value: str) -> tuple[DataFrame, list
         if c in texts:
             found = bins.where((F.col("column_name") == c) & F.col("level").isNotNull()).select(
                 F.col("level").alias(f"level::{c}"), F.col(value).alias(f"found::{c}"))
-            joined = joined.join(found, qcol(c) == qcol(f"level::{c}"), "left")
+            joined = joined.join(send(found), qcol(c) == qcol(f"level::{c}"), "left")
             exprs.append(f"CASE WHEN {quoted(c)} IS NULL THEN {sql_double(missing)} ELSE coalesce({quoted(f'found::{c}')}, 0D) END AS {name}")
         else:
             cases = [f"WHEN {quoted(c)} IS NULL THEN {sql_double(missing)}"]
