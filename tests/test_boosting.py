@@ -64,6 +64,22 @@ def test_tasks_parts_and_stages_do_not_change_a_fit(rows, monkeypatch):
         assert len(a) == 1080 and a.keys() == b.keys() and all(np.isclose(a[k], b[k], atol=1e-9) for k in a)
 
 
+def test_sums_of_several_tasks_are_exact(rows):
+    one, three = (boosting.fit(dataclasses.replace(rows, tasks=t), Settings(rounds=6, max_depth=4)).trees.trees for t in (1, 3))
+    assert all(np.array_equal(a[k], b[k]) for a, b in zip(one[:1], three[:1]) for k in a)
+    assert all(np.array_equal(a["feature"], b["feature"]) for a, b in zip(one, three))
+
+
+def test_features_of_few_bins_share_a_code():
+    widths = np.array([2, 33, 1, 7, 2, 5, 3, 2])
+    packing = boosting._Codes(widths)
+    bins = np.random.default_rng(1).integers(0, widths, (500, len(widths)), dtype=np.uint8)
+    codes = packing.pack(bins)
+    assert codes.shape == (2, 500)
+    for column in np.flatnonzero(widths > 1):
+        assert np.array_equal(packing.bins(codes, np.arange(500), np.full(500, column)), bins[:, column])
+
+
 def test_held_out_rows_are_not_learned(rows):
     other = rows.data.withColumn("label", F.when(F.col("fold") == 2, 1 - F.col("label")).otherwise(F.col("label")))
     fits = [boosting.fit(dataclasses.replace(rows, data=d), Settings(rounds=8), held_out=2) for d in (rows.data, other)]
