@@ -2,8 +2,8 @@
 
 Statistics of every whole text feed an isolation forest: documents that random
 splits isolate after few steps are anomalous. The forest and the scaling are
-fitted on a bounded sample of rows labelled good; the threshold is calibrated
-on labelled rows of both kinds.
+fitted on all rows labelled good; the threshold is calibrated on all labelled
+rows of both kinds.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ SYMBOLS = np.zeros(256, dtype=bool)
 SYMBOLS[np.frombuffer(b"#*$%&|<>", dtype=np.uint8)] = True
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 WINDOW = 8
+#: Thresholds tried between 0 and 1.
+STEPS = 1 << 16
+TREES = 100
 
 
 def _keyed(keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -107,86 +110,116 @@ def features(counts: pd.DataFrame) -> np.ndarray:
 
 
 class IsolationForest:
-    """Trees of random splits over small samples of ordinary rows; short paths mean anomalies.
+    """Trees of random splits anywhere between ``low`` and ``high``; rows in sparse regions have short paths.
 
-    Splits fall anywhere between ``low`` and ``high``, so that rows unlike any
-    ordinary one end in empty leaves near the root.
+    A path ends where fewer than two of every ``sample`` ordinary rows are left.
+    :meth:`fit` learns this from counts of any number of rows.
     """
 
-    def __init__(self, rows: np.ndarray, low: np.ndarray, high: np.ndarray, trees: int = 100, sample: int = 256,
-                 seed: int = 7):
+    def __init__(self, trees: int, low: np.ndarray, high: np.ndarray, sample: int = 256, seed: int = 7):
         rng = np.random.default_rng(seed)
-        self.sample = min(sample, len(rows))
-        self.depth = max(1, math.ceil(math.log2(max(2, self.sample))))
-        self.trees = [self._grow(rows[rng.choice(len(rows), self.sample, replace=False)], low, high, rng)
-                      for _ in range(trees)]
+        self.sample, self.depth = sample, max(1, math.ceil(math.log2(sample)))
+        inner = 2 ** self.depth
+        self.column, self.value = np.zeros((trees, inner), dtype=np.int64), np.zeros((trees, inner))
+        self.length = np.zeros((trees, inner))
+        spread = np.flatnonzero(high > low)
+        if len(spread):
+            self.column = rng.choice(spread, (trees, inner))
+        at = np.arange(trees)
+        lows, highs = (np.repeat(np.tile(x, (trees, 1))[:, None], 2 * inner, axis=1) for x in (low, high))
+        for node in range(1, inner):
+            c = self.column[:, node]
+            v = self.value[:, node] = rng.uniform(lows[at, node, c], highs[at, node, c])
+            for child in (2 * node, 2 * node + 1):
+                lows[:, child], highs[:, child] = lows[:, node], highs[:, node]
+            highs[at, 2 * node, c] = lows[at, 2 * node + 1, c] = v
 
     @staticmethod
-    def _expected(n: int) -> float:
+    def _expected(n: np.ndarray) -> np.ndarray:
         """Mean path length of an unsuccessful search among n values."""
-        if n < 2:
-            return 0.0
-        return 2 * (math.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n if n > 2 else 1.0
-
-    def _grow(self, rows: np.ndarray, low: np.ndarray, high: np.ndarray,
-              rng: np.random.Generator) -> tuple[np.ndarray, ...]:
-        """A full binary tree as arrays: split column, split value, path length of leaves."""
-        size = 2 ** (self.depth + 1)
-        column, value, length = np.full(size, -1), np.zeros(size), np.zeros(size)
-        waiting = [(1, 0, rows, low, high)]
-        while waiting:
-            node, depth, part, low, high = waiting.pop()
-            spread = np.flatnonzero(high > low)
-            if depth >= self.depth or len(part) < 2 or not len(spread):
-                length[node] = depth + self._expected(len(part))
-                continue
-            c = rng.choice(spread)
-            v = rng.uniform(low[c], high[c])
-            column[node], value[node] = c, v
-            left, below, above = part[:, c] < v, high.copy(), low.copy()
-            below[c] = above[c] = v
-            waiting += [(2 * node, depth + 1, part[left], low, below), (2 * node + 1, depth + 1, part[~left], above, high)]
-        return column, value, length
+        n = np.asarray(n, dtype=float)
+        more = np.maximum(n, 2.0)
+        return np.where(n > 2, 2 * (np.log(more - 1) + 0.5772156649) - 2 * (more - 1) / more, np.clip(n - 1, 0, 1))
+
+    def leaves(self, rows: np.ndarray) -> np.ndarray:
+        """The leaf of each row in each tree, numbered from 0."""
+        out, at = np.zeros((len(self.column), len(rows)), dtype=np.int64), np.arange(len(rows))
+        for leaf, column, value in zip(out, self.column, self.value):
+            node = np.ones(len(rows), dtype=np.int64)
+            for _ in range(self.depth):
+                node = 2 * node + (rows[at, column[node]] >= value[node])
+            leaf[:] = node - len(column)
+        return out
+
+    def fit(self, counts: np.ndarray) -> None:
+        """Learn path lengths from the number of ordinary rows in each leaf of each tree."""
+        share = self.sample * counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+        self.length = self.depth + self._expected(share)
+        for depth in range(self.depth - 1, -1, -1):
+            left = share.reshape(len(share), 2 ** depth, -1).sum(axis=2)
+            wide = 2 ** (self.depth - depth)
+            ends = np.repeat(left < 2, wide, axis=1)
+            self.length = np.where(ends, depth + np.repeat(self._expected(left), wide, axis=1), self.length)
 
     def score(self, rows: np.ndarray) -> np.ndarray:
         """Anomaly of each row between 0 and 1; about 0.5 and less is ordinary."""
-        total = np.zeros(len(rows))
-        at = np.arange(len(rows))
-        for column, value, length in self.trees:
-            node = np.ones(len(rows), dtype=np.int64)
-            for _ in range(self.depth):
-                c = column[node]
-                inner = c >= 0
-                node = np.where(inner, 2 * node + (rows[at, np.maximum(c, 0)] >= value[node]), node)
-            total += length[node]
-        return 2 ** (-total / len(self.trees) / max(self._expected(self.sample), 1e-9))
+        total = np.take_along_axis(self.length, self.leaves(rows), axis=1).mean(axis=0)
+        return 2 ** (-total / float(self._expected(self.sample)))
 
 
-def best_threshold(scores: np.ndarray, good: np.ndarray, keep: float) -> float:
-    """Threshold above which documents go.
+def best_threshold(steps: np.ndarray, good: np.ndarray, bad: np.ndarray, keep: float) -> float:
+    """Threshold above which documents go, one of the ascending ``steps`` with their numbers of good and bad rows.
 
     Of the thresholds that keep at least the share ``keep`` of good rows, the one
     with the best balanced accuracy; without rows of both kinds, nothing goes.
     """
-    if not len(scores) or good.all() or not good.any():
+    if not good.sum() or not bad.sum():
         return 1.0
-    tries = np.unique(np.quantile(scores, np.linspace(0, 1, 512)))
-    kept_good = np.array([(scores[good] <= t).mean() for t in tries])
-    gone_bad = np.array([(scores[~good] > t).mean() for t in tries])
+    kept_good, gone_bad = np.cumsum(good) / good.sum(), 1 - np.cumsum(bad) / bad.sum()
     value = np.where(kept_good >= keep, kept_good + gone_bad, -1)
-    return float(tries[int(np.argmax(value))]) if value.max() > 1 else 1.0
+    return float(steps[int(np.argmax(value))]) if value.max() > 1 else 1.0
+
+
+def _fitted(forest: IsolationForest, ordinary: DataFrame) -> IsolationForest:
+    """The forest with path lengths from all ``ordinary`` rows of counts."""
+    def count(frames):
+        held = np.zeros((len(forest.column), forest.column.shape[1]), dtype=np.int64)
+        for frame in frames:
+            for line, leaf in zip(held, forest.leaves(features(frame))):
+                line += np.bincount(leaf, minlength=len(line))
+        tree, leaf = np.nonzero(held)
+        yield pd.DataFrame({"tree": tree, "leaf": leaf, "n": held[tree, leaf]})
+
+    found = ordinary.select(COUNTS).mapInPandas(count, "tree long, leaf long, n long") \
+        .groupBy("tree", "leaf").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(forest.column.shape)
+    counts[found["tree"], found["leaf"]] = found["n"]
+    forest.fit(counts)
+    return forest
+
+
+def _calibrated(forest: IsolationForest, judged: DataFrame, keep: float) -> float:
+    """The best threshold for all ``judged`` rows, in steps of 1 / STEPS."""
+    def place(frames):
+        for frame in frames:
+            step = np.ceil(forest.score(features(frame)) * STEPS).astype(np.int64)
+            yield pd.DataFrame({"step": step, "good": frame["quality"] > 0})
+
+    found = judged.select(*COUNTS, "quality").mapInPandas(place, "step long, good boolean") \
+        .groupBy("step").agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).orderBy("step").toPandas()
+    return best_threshold(found["step"].to_numpy() / STEPS, found["good"].to_numpy(), found["bad"].to_numpy(), keep)
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-                  fit_rows: int = 20_000, keep: float = 0.99) -> DataFrame:
+                  keep: float = 0.99) -> DataFrame:
     """Counts of every document, ``base_failed``, ``anomaly`` and ``kept``.
 
     ``base_failed``: under 20 words, or more than 30 % of the words in repeated
     windows of 8. Other documents are kept unless their anomaly score exceeds a
     threshold calibrated on ``labels`` (``key``, quality 0/1), which spares at
-    least the share ``keep`` of rows labelled good. About ``fit_rows`` rows fit
-    the forest, and as many labelled ones the threshold; its splits range over all
-    documents, and every document is scored. Null texts count as empty and fail; without labels nothing but the
+    least the share ``keep`` of rows labelled good. All rows labelled good fit the
+    forest (all documents if none is), and all labelled ones the threshold; its splits
+    range over all documents, and every document is scored. Null texts count as empty and fail; without labels nothing but the
     base rules decides. Repeated rows stay repeated.
     """
     spark = docs.sparkSession
@@ -197,22 +230,16 @@ def judge_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     counts = counts.withColumn("base_failed", failed)
     passed = counts.filter(~F.col("base_failed"))
 
-    def sample(rows: DataFrame, n: int) -> pd.DataFrame:
-        share = min(1.0, fit_rows / max(n, 1))
-        return rows.filter(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000)).toPandas()
-
     # Scales only grow with their rates, so the range of the rates gives that of the features.
     rates = _rates(passed, passed["n_words"])
     n, *ends = passed.agg(F.count("*"), *map(F.min, rates), *map(F.max, rates)).first()
     judged = passed.join(labels.filter("quality is not null").groupBy(key).agg(F.max("quality").alias("quality")), key)
-    known = sample(judged, labels.count()).sort_values(key)
-    good = known["quality"].to_numpy() > 0
     forest, limit = None, 1.0
     if n:
-        ordinary = features(known)[good] if good.any() else features(sample(passed, n).sort_values(key))
         low, high = _scaled(list(np.reshape(ends, (2, -1)).T))
-        forest = IsolationForest(ordinary, low, high)
-        limit = best_threshold(forest.score(features(known)), good, keep)
+        good = judged.filter("quality > 0")
+        forest = _fitted(IsolationForest(TREES, low, high), passed if good.isEmpty() else good)
+        limit = _calibrated(forest, judged, keep)
 
     def decide(frames):
         for frame in frames:

@@ -126,11 +126,22 @@ def test_forest_splits_over_the_range_of_all_rows(spark, monkeypatch):
     rows = [(i, prose(rng, "en", 100)) for i in range(200)] + [(200, " ".join("glued" * 40 + str(i) for i in range(30)))]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     monkeypatch.setattr(quality, "IsolationForest", lambda x, low, high: ranges.append((low, high)) or forest(x, low, high))
-    quality.judge_quality(docs, docs.selectExpr("doc_id", "1 as quality"), fit_rows=40)
+    quality.judge_quality(docs, docs.selectExpr("doc_id", "1 as quality"))
     every = quality.features(pd.DataFrame(quality.count_rules(pa.array([x for _, x in rows]))))
     assert (ranges[0][0] == every.min(axis=0)).all() and (ranges[0][1] == every.max(axis=0)).all()
 
 
+def test_forest_and_threshold_learn_from_every_labelled_row(spark, monkeypatch):
+    """Made-up prose, of which every row is labelled good or bad."""
+    rng, fitted, tried = random.Random(4), [], []
+    docs = spark.createDataFrame([(i, prose(rng, "en", 40)) for i in range(150)], "doc_id long, text string").repartition(4)
+    learn, choose = quality.IsolationForest.fit, quality.best_threshold
+    monkeypatch.setattr(quality.IsolationForest, "fit", lambda self, counts: fitted.append(counts) or learn(self, counts))
+    monkeypatch.setattr(quality, "best_threshold", lambda s, good, bad, k: tried.append((good.sum(), bad.sum())) or choose(s, good, bad, k))
+    quality.judge_quality(docs, docs.selectExpr("doc_id", "int(doc_id % 3 > 0) as quality"))
+    assert (fitted[0].sum(axis=1) == 100).all() and tried == [(100, 50)]
+
+
 def wrapped(text, mark="", width=60):
     return "\n".join(mark + line for line in textwrap.wrap(text, width))
 
