@@ -80,6 +80,10 @@ def test_features_of_few_bins_share_a_code():
         assert np.array_equal(packing.bins(codes, np.arange(500), np.full(500, column)), bins[:, column])
 
 
+def test_a_fit_is_spread_only_if_it_must_be():
+    assert [boosting.task_count(n, 600, 12) for n in (0, 345_000, 2_000_000, 90_000_000)] == [1, 1, 3, 12]
+
+
 def test_held_out_rows_are_not_learned(rows):
     other = rows.data.withColumn("label", F.when(F.col("fold") == 2, 1 - F.col("label")).otherwise(F.col("label")))
     fits = [boosting.fit(dataclasses.replace(rows, data=d), Settings(rounds=8), held_out=2) for d in (rows.data, other)]
