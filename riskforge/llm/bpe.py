@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from riskforge.llm.bytetext import slices
 
 _MOST_PIECES = 1_000_000
+# Bytes of a piece of which only the prefixes that its encoding depends on are looked at, one within the other.
+_SHORT = 200
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -93,7 +95,35 @@ class PrefixEncoder:
         token = self.ranks.get(piece)
         if token is not None:  # a piece with a token of its own is never merged from parts
             return [token]
-        return self.tokens(self.extend(piece, []))
+        if len(piece) > _SHORT:
+            return self.tokens(self.extend(piece, []))
+        last, out, at = {}, [], len(piece)
+        self._last(piece, at, last)
+        while at:
+            out.append(last[at])
+            at -= len(self.bytes_of[out[-1]])
+        return out[::-1]
+
+    def _last(self, piece: bytes, end: int, last: dict[int, int]) -> int:
+        """Last token of the first ``end`` bytes. ``last`` gets it, and those of the shorter prefixes that it depends on."""
+        ranks = self.ranks
+        for start in range(max(0, end - self.longest), end):
+            token = ranks.get(piece[start:end])
+            if token is None:
+                continue
+            if start:
+                before = last.get(start)
+                if before is None:
+                    before = self._last(piece, start, last)
+                fits = self.pairs.get((before, token))
+                if fits is None:
+                    fits = self._follows(before, token)
+            else:
+                fits = self._stands(token)
+            if fits:
+                last[end] = token
+                return token
+        raise ValueError(f"no rank for byte {piece[end - 1]}")
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, ids))

@@ -40,6 +40,19 @@ def test_appends_and_edits_are_exact(ranks):
     assert [own.bytes_of[i] for i in own.encode(edited)] == own.merged(edited)
 
 
+def test_only_needed_prefixes_are_looked_at(ranks):
+    own, rng = bpe.PrefixEncoder(ranks), random.Random(5)
+    seen = size = 0
+    for _ in range(300):  # made-up words
+        piece = bytes(rng.choice(b"abcde then\xc3\xa9") for _ in range(rng.randint(2, 40)))
+        last = {}
+        own._last(piece, len(piece), last)
+        seen, size = seen + len(last), size + len(piece)
+        assert own.tokens(own.extend(piece, [])) == [ranks[t] for t in own.merged(piece)]
+        assert own.encode(piece) == ([ranks[piece]] if piece in ranks else own.tokens(own.extend(piece, [])))
+    assert seen < 0.8 * size
+
+
 @pytest.mark.parametrize("ids", [[0], [5] * 4096, [2**32 - 1, 0, 7], list(range(300)) + [10**9]])
 def test_block_round_trip(ids):
     ids = np.array(ids, dtype=np.uint32)
