@@ -109,3 +109,21 @@ def test_a_cluster_needs_a_shared_folder():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.checkpoint_dir(Session())
+
+
+def test_ranges_take_one_pass(spark):
+    """Values between the ends may only show across partitions; NaN is the largest value."""
+    nan, read = float("nan"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(0.0, 1.0, None, 5, 1.0), (1.0, 1.0, None, 6, nan), (1.0, None, None, 7, 2.0), (2.0, 3.0, None, None, None)]
+    schema = "a double, two double, none double, whole long, odd double"
+    table = spark.createDataFrame(rows, schema).repartitionByRange(2, "a", F.col("odd")).mapInArrow(counted, schema)
+    found = encoding.fit_minmax(table, table.columns)
+    assert found.pop("odd")[0] == 1.0
+    assert found == {"a": (0.0, 2.0), "two": None, "none": None, "whole": (5.0, 7.0)}
+    assert read.value == len(rows)
