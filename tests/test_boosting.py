@@ -70,6 +70,21 @@ def test_sums_of_several_tasks_are_exact(rows):
     assert all(np.array_equal(a["feature"], b["feature"]) for a, b in zip(one, three))
 
 
+def test_cores_that_share_the_features_do_not_change_a_fit(rows):
+    settings = Settings(rounds=12, max_depth=5, feature_share=0.6)
+    one, three = (boosting.fit(rows, settings, held_out=1, cores=c) for c in (1, 3))
+    assert len(three.trees.trees) == 12 and scores(one, 12) == scores(three, 12)
+    assert all(np.array_equal(a[k], b[k]) for a, b in zip(one.trees.trees, three.trees.trees) for k in a)
+
+
+def test_side_by_side_fits_keep_their_order(rows, monkeypatch):
+    monkeypatch.setattr(boosting, "_CELLS_PER_CORE", 1000)
+    wanted = [(Settings(rounds=2, max_depth=2), 0, [1]), (Settings(rounds=7, max_depth=3), None, []), (Settings(rounds=4), 2, [])]
+    for (settings, held_out, stages), got in zip(wanted, boosting.fit_all(rows, wanted), strict=True):
+        alone = boosting.fit(rows, settings, held_out, stages)
+        assert sorted(got.scores.collect()) == sorted(alone.scores.collect())
+
+
 def test_features_of_few_bins_share_a_code():
     widths = np.array([2, 33, 1, 7, 2, 5, 3, 2])
     packing = boosting._Codes(widths)
