@@ -85,6 +85,15 @@ def test_side_by_side_fits_keep_their_order(rows, monkeypatch):
         assert sorted(got.scores.collect()) == sorted(alone.scores.collect())
 
 
+def test_coded_rows_take_the_same_ways_through_trees(rows):
+    packing = boosting._packing(rows.cuts)
+    trees = boosting.fit(rows, Settings(rounds=4, max_depth=4)).trees
+    codes = {r["key"]: list(r["codes"]) for r in rows.coded.collect()}
+    data = rows.data.collect()
+    values = packing.values(np.array([codes[r["key"]] for r in data], dtype=np.uint8).T, rows.cuts)
+    assert np.array_equal(trees.margins(values), trees.margins(np.array([r["features"] for r in data])))
+
+
 def test_features_of_few_bins_share_a_code():
     widths = np.array([2, 33, 1, 7, 2, 5, 3, 2])
     packing = boosting._Codes(widths)
