@@ -2,11 +2,11 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from riskforge.jobs import models
-from riskforge.ml import level_trees
+from riskforge.ml import learners, level_trees
 from riskforge.ml.level_trees import BoostedTrees
 
 
@@ -24,6 +24,13 @@ def scores(model, rows, column):
     return np.array([r[0] for r in model.transform(rows).orderBy("id").select(column).collect()])
 
 
+def test_trees_are_those_of_the_library(rows):
+    ours = learners.make("boosted_trees", rounds=12, learning_rate=0.2, max_depth=3).fit(rows)
+    theirs = learners.gbt(12, 0.2, 3).fit(rows)
+    assert np.allclose(scores(ours, rows, "p1"), scores(theirs, rows, vector_to_array("probability")[1]), atol=1e-9)
+    assert np.allclose(ours.featureImportances.toArray()[:4], theirs.featureImportances.toArray()[:4], atol=1e-6)
+
+
 def test_blocks_and_written_copies_do_not_change_a_fit(rows, monkeypatch):
     want = BoostedTrees(9, max_depth=4).fit(rows)
     monkeypatch.setattr(level_trees, "_CELLS_PER_TASK", 1500)
