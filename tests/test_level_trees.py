@@ -6,8 +6,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from riskforge.jobs import models
-from riskforge.ml import learners, level_trees
+from riskforge.ml import ensembles, evaluation, importance, learners, level_trees
 from riskforge.ml.level_trees import BoostedTrees
+from riskforge.ml.matrix import model_matrix
 
 
 @pytest.fixture(scope="module")
@@ -64,3 +65,21 @@ def test_bins_hold_even_shares(spark):
 def test_rows_without_usable_features_get_the_mean(spark):
     table = spark.range(40).select("id", (F.col("id") % 4 == 0).cast("double").alias("label"), array_to_vector(F.array(F.lit(1.0))).alias("features"))
     assert np.allclose(scores(BoostedTrees(150).fit(table), table, "p1"), 0.25, atol=1e-3)
+
+
+def test_models_are_stacked_validated_and_ranked(spark, rows):
+    x = vector_to_array("features")
+    table = rows.select(F.col("id").alias("SK_ID_CURR"), F.when(F.col("id") % 10 > 0, F.col("label")).cast("int").alias("TARGET"),
+                        *(x[i].alias(f"x{i}") for i in range(5)))
+    matrix = model_matrix(table)
+    scored, auc = ensembles.stack(matrix, [("boosted_trees", {"rounds": 4}), ("random_forest", {"numTrees": 4})], k=2)
+    found = scored.collect()
+    assert sorted(r["SK_ID_CURR"] for r in found) == list(range(0, 1500, 10)) and all(0 <= r["TARGET"] <= 1 for r in found)
+    assert 0.6 < auc < 1
+    prepared = evaluation.prepare(matrix, k=2)
+    folds = evaluation.cross_validate(prepared, k=2, rounds=4).collect()
+    assert sum(r["n_rows"] for r in folds) == 1350 and all(1 > r["train_auc"] > 0.6 < r["test_auc"] < 1 for r in folds)
+    means = {r["metric"]: r["mean_value"] for r in evaluation.cross_validate_metrics(prepared, k=2, rounds=4).collect()}
+    assert len(means) == 5 and all(0 <= v <= 1 for v in means.values())
+    shares = dict(importance.importances(evaluation.fit("boosted_trees", prepared.data, rounds=4), matrix.features))
+    assert shares["x4"] == 0 and shares["x0"] > shares["x3"] and sum(shares.values()) == pytest.approx(1)
